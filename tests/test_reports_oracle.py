@@ -1,0 +1,23 @@
+"""Report jobs against their DuckDB reference SQL on the shared test tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same_rows
+from viewscope.plans import games, hours, week
+
+JOBS = {
+    "top_games_report": games.top_games_report,
+    "game_stats": games.game_stats,
+    "hourly_stats": hours.hourly_stats,
+    "peak_hours_report": hours.peak_hours_report,
+    "weekend_report": week.weekend_report,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("scale", ["sf_small", "sf_mid", "odd_dir"])
+def test_matches_reference_sql(spark, request, name, scale):
+    data_dir = request.getfixturevalue(scale)
+    assert_same_rows(JOBS[name](spark, data_dir), data_dir, name)
