@@ -14,12 +14,24 @@ from pyspark.sql import functions as F
 from viewscope import functions as vf
 
 
+def as_game_rows(games: DataFrame) -> DataFrame:
+    """Accept games as ``id``/``name`` (landed) or ``game_id``/``game_name`` (cleaned)."""
+    if "id" not in games.columns and "game_id" in games.columns:
+        games = games.withColumnRenamed("game_id", "id")
+    if "name" not in games.columns and "game_name" in games.columns:
+        games = games.withColumnRenamed("game_name", "name")
+    if "box_art_url" not in games.columns:
+        games = games.withColumn("box_art_url", F.lit(None).cast("string"))
+    return games
+
+
 def clean_games(games: DataFrame) -> DataFrame:
     """``id``/``name`` rows to one ``(game_id, game_name)`` row per clean key.
 
     Keys lose a trailing '.0'; null or '' keys are dropped; a key with
     several names keeps the smallest by code point.  Names pass through.
     """
+    games = as_game_rows(games)
     return (games.select(vf.normalize_key("id").alias("game_id"), F.col("name").alias("game_name"))
                  .where(F.col("game_id").isNotNull())
                  .groupBy("game_id")
@@ -32,6 +44,7 @@ def clean_game_rows(games: DataFrame) -> DataFrame:
     Among a key's rows: the smallest name, then the smallest
     box_art_url with nulls last.
     """
+    games = as_game_rows(games)
     best = F.min(F.struct(
         F.col("name").alias("game_name"),
         F.col("box_art_url").isNull().alias("no_art"),
@@ -96,6 +109,7 @@ def merge_game_rows(existing: DataFrame, new: DataFrame) -> DataFrame:
     side a key keeps the smallest name, then the smallest box_art_url
     with nulls last.  Merging the same new rows again changes nothing.
     """
+    existing, new = as_game_rows(existing), as_game_rows(new)
     tagged = (existing.select(F.lit(0).alias("side"), "id", "name", "box_art_url")
               .unionByName(new.select(F.lit(1).alias("side"), "id", "name", "box_art_url")))
     best = F.min(F.struct(
