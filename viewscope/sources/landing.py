@@ -55,3 +55,12 @@ def game_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed games-endpoint responses, one row per lookup request."""
     return read_table(spark, data_dir, GAME_PAGES)
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """A location a file stream can follow for a landed table.
+
+    A file stream lists a folder or a glob; the glob covers a table landed
+    as one file as well as a folder of files.
+    """
+    return f"{table_path(data_dir, name)}*"
