@@ -51,8 +51,13 @@ def utc_day_no(ts) -> Column:
 
 
 def day_name(day_no) -> Column:
-    """English day name for a day_no 1 to 7."""
-    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), _col(day_no))
+    """English day name for a day_no 1 to 7; null stays null.
+
+    ``get`` is used rather than ``element_at``: on a constant array the
+    latter returns the last element for a null index.
+    """
+    day_no = _col(day_no)
+    return F.when(day_no.isNotNull(), F.get(F.array(*[F.lit(d) for d in DAY_NAMES]), day_no - 1))
 
 
 def day_no_of(weekday) -> Column:
