@@ -18,11 +18,27 @@ log = logging.getLogger(__name__)
 LATE_AFTER_SECONDS = 3600
 
 
+def row_fingerprints(rows: DataFrame) -> DataFrame:
+    """A 128-bit fingerprint per row: two independent 64-bit hashes of every column.
+
+    Counting distinct fingerprints instead of distinct rows shuffles 16
+    bytes per row rather than the row.  Spark's hashes skip nulls, so a
+    null mask and JSON for arrays go into the hash to keep rows such as
+    (null, 'a') and ('a', null) apart.  Two different rows share a
+    fingerprint with probability about n**2 / 2**129.
+    """
+    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in rows.columns])
+    values = [F.to_json(F.col(c)) if dtype.startswith(("array", "struct", "map")) else F.col(c)
+              for c, dtype in rows.dtypes]
+    return rows.select(F.xxhash64(mask, *values).alias("h1"),
+                       F.xxhash64(F.lit("second"), mask, *values).alias("h2"))
+
+
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing-row counts per check over the broadcast landing, with the total.
 
     All row checks run in one aggregation; repeated rows (rows minus
-    distinct rows) come from one more aggregation over whole rows.
+    distinct rows) come from counting distinct row fingerprints.
     """
     rows = landing.stream_snapshots(spark, data_dir)
     known = (dimension_names(spark, data_dir).select("game_id")
@@ -43,7 +59,7 @@ def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = keyed.agg(F.count(F.lit(1)).alias("total_rows"),
                        *[F.count_if(cond).alias(name) for name, cond in checks.items()])
-    distinct_rows = rows.distinct().agg(F.count(F.lit(1)).alias("d"))
+    distinct_rows = row_fingerprints(rows).distinct().agg(F.count(F.lit(1)).alias("d"))
     repeated = (F.col("total_rows") - distinct_rows.scalar()).alias("repeated_row")
     one = counts.select("*", repeated)
     names = list(checks) + ["repeated_row"]
