@@ -109,3 +109,19 @@ def test_extract_csv_files_bind_by_header(spark, scratch):
         (123, "10", ["English", "FPS"], True, "x")
     assert (rows[1].title, rows[1].viewer_count, rows[1].game_id, rows[1].tags, rows[1].is_mature) == \
         ("None", None, None, [], None)
+
+
+def test_replace_table_over_jdbc(spark, scratch, sf_small):
+    # An embedded in-memory database seen only by this process.
+    url = "jdbc:derby:memory:viewscope_replace;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"}
+    first = etl.replace_streams_table(spark, sf_small, name="STREAMS_A", url=url, properties=props)
+    expected = etl.replace_streams_table(spark, sf_small, name="streams_catalog_check")
+    assert normalized_rows(first) == normalized_rows(expected)
+    again = etl.replace_streams_table(spark, sf_small, name="STREAMS_A", url=url, properties=props)
+    assert again.count() == expected.count()
+
+
+def normalized_rows(df):
+    from tests.compare import normalized
+    return normalized(df.collect())

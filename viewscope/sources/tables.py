@@ -84,7 +84,8 @@ def replace_table(df: DataFrame, name: str = "streams", url: str | None = None,
                   properties: dict[str, str] | None = None, location_root: str | None = None) -> DataFrame:
     """Drop and recreate a table with ``df``'s rows; return the table as read back.
 
-    With a database ``url`` the rows go through JDBC, replacing the table.
+    With a database ``url`` the rows go through JDBC, replacing the table;
+    array and struct columns travel as JSON text and are parsed back.
     Otherwise the table is a catalog table: the rows are first written
     whole to a fresh folder, and only then does the catalog entry switch
     to it, so readers see the old rows or the new ones, never a mix.
@@ -92,8 +93,15 @@ def replace_table(df: DataFrame, name: str = "streams", url: str | None = None,
     spark = df.sparkSession
     if url:
         props = dict(properties or {})
-        df.write.mode("overwrite").jdbc(url, name, properties=props)
-        return spark.read.jdbc(url, name, properties=props)
+        nested = [f for f in df.schema.fields if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))]
+        flat = df.select(*[F.to_json(c).alias(c) if any(f.name == c for f in nested) else F.col(c)
+                           for c in df.columns])
+        flat.write.mode("overwrite").jdbc(url, name, properties=props)
+        back = spark.read.jdbc(url, name, properties=props)
+        renamed = {c.upper(): c for c in df.columns}
+        back = back.select(*[F.col(c).alias(renamed.get(c.upper(), c)) for c in back.columns])
+        return back.select(*[F.from_json(f.name, f.dataType).alias(f.name) if f in nested
+                             else F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
     if location_root is None:
         from viewscope.session import work_root
         location_root = f"{work_root(spark)}/tables"
