@@ -102,3 +102,28 @@ def test_refresh_publishes_newest_snapshot_whatever_the_order(spark, scratch, sf
     same(got, etl.snapshot_etl(spark, sf_mid, target=f"{scratch}/batch"))
     again = jobs.refresh_snapshot(spark, landing, dim, catalog, target, ck, max_files_per_trigger=1)
     same(again, got)
+
+
+def test_sessions_in_reverse_arrival_order(spark, scratch, sf_mid):
+    source = os.path.join(sf_mid, "stream_snapshots.parquet")
+    landing = split_table(source, f"{scratch}/landing", 6, sort_by="snapshot_ts", reverse=True)
+    got = jobs.broadcaster_sessions(spark, landing, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    from pyspark.sql import functions as F
+    rows = jobs.on_time(spark.read.parquet(source)).where(F.col("user_id").isNotNull())
+    presence = rows.groupBy("user_id", "snapshot_ts").agg(F.max("viewer_count").alias("peak_viewers"))
+    same(got, jobs.sessions_from_presence(presence).select(*got.columns))
+
+
+def test_session_merge_bridges_two_sessions(spark, scratch):
+    import datetime as dt
+    t0 = dt.datetime(2024, 3, 1, 23, 30)
+    polls = lambda ts: spark.createDataFrame([("u", t, 5) for t in ts],
+                                              "user_id string, snapshot_ts timestamp, peak_viewers long")
+    target = f"{scratch}/s"
+    jobs.merge_sessions(spark, target, polls([t0, t0 + dt.timedelta(minutes=60)]))
+    assert len(jobs.read_sessions(spark, target).collect()) == 2
+    jobs.merge_sessions(spark, target, polls([t0 + dt.timedelta(minutes=30)]))
+    rows = jobs.read_sessions(spark, target).collect()
+    assert [(r.session_start, r.session_end, r.polls) for r in rows] == [(t0, t0 + dt.timedelta(minutes=60), 3)]
+    jobs.merge_sessions(spark, target, polls([t0 + dt.timedelta(minutes=30)]))
+    assert jobs.read_sessions(spark, target).count() == 1

@@ -6,6 +6,8 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,19 @@ def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def observed_rows(obs: Observation, fallback: DataFrame) -> int:
+    """Rows counted by an observation while writing, else by counting ``fallback``.
+
+    An input the optimizer proves empty can be folded away together with
+    its observation; the fallback count is then cheap.
+    """
+    try:
+        value = obs.get.get("rows")
+    except (Py4JJavaError, PySparkException):
+        value = None
+    return int(value) if value is not None else fallback.count()
+
+
 def _latest_snapshot(frame: DataFrame) -> dt.datetime | None:
     """The greatest snapshot_ts; one scalar, read from that column only."""
     return frame.agg(F.max("snapshot_ts")).first()[0]
@@ -81,8 +96,8 @@ def load_snapshot(spark: SparkSession, pages: DataFrame, dimension: DataFrame, c
                                    columns=SNAPSHOT_COLUMNS, use_row_names=use_row_names)
     observed, processed_obs = _count(processed, "processed")
     version = write_version(observed, target, label="snapshot")
-    raw_rows = int(raw_obs.get["rows"])
-    processed_rows = int(processed_obs.get["rows"])
+    raw_rows = observed_rows(raw_obs, raw)
+    processed_rows = observed_rows(processed_obs, spark.read.parquet(version))
     games_rows = g.distinct_game_ids(raw).join(names, "game_id", "left_semi").count()
     published = processed_rows > 0
     if published:
@@ -161,7 +176,8 @@ def land_extract(spark: SparkSession, pages: DataFrame, dimension: DataFrame, ca
     games_path = f"{target.rstrip('/')}/raw_games"
     overwrite_parquet(needed.select(F.col("game_id").alias("id"), F.col("game_name").alias("name"),
                                     "box_art_url"), games_path)
-    counts = {"raw_streams": int(obs.get["rows"]), "games": spark.read.parquet(games_path).count()}
+    counts = {"raw_streams": observed_rows(obs, spark.read.parquet(streams_path)),
+              "games": spark.read.parquet(games_path).count()}
     if counts["raw_streams"] == 0:
         log.warning("empty extract: no broadcast rows landed")
     return ExtractLanding(streams_path, games_path, counts)

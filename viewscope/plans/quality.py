@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,15 @@ def with_reasons(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reasons", F.filter(marks, lambda x: x.isNotNull()))
 
 
+def spark_count(obs: Observation, path: str, rows: DataFrame) -> int:
+    """Rows observed while writing ``path``, else the written table's count."""
+    try:
+        value = obs.get.get("n")
+    except (Py4JJavaError, PySparkException):
+        value = None
+    return int(value) if value is not None else rows.sparkSession.read.parquet(path).count()
+
+
 def split_rows(rows: DataFrame, target: str) -> dict[str, int]:
     """Write clean rows unchanged and quarantined rows with reasons to two tables."""
     checked = with_reasons(rows)
@@ -92,7 +103,8 @@ def split_rows(rows: DataFrame, target: str) -> dict[str, int]:
     bad = checked.where(F.size("reasons") > 0).observe(bad_obs, F.count(F.lit(1)).alias("n"))
     overwrite_parquet(clean, f"{target}/clean")
     overwrite_parquet(bad, f"{target}/quarantine")
-    counts = {"clean": int(clean_obs.get["n"]), "quarantined": int(bad_obs.get["n"])}
+    counts = {"clean": spark_count(clean_obs, f"{target}/clean", rows),
+              "quarantined": spark_count(bad_obs, f"{target}/quarantine", rows)}
     log.info("quarantine split: %s", counts)
     return counts
 

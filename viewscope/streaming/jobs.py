@@ -10,6 +10,7 @@ that replays are harmless.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,44 +171,117 @@ def sessions_from_presence(presence: DataFrame, gap_seconds: int = SESSION_GAP_S
     ).drop("_session")
 
 
-def broadcaster_sessions(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
-    """Sessions per broadcaster: runs of polls with no gap of 45 minutes or more.
+def _dates_between(lo, hi) -> list:
+    """Every UTC date from ``lo`` to ``hi``, inclusive (a short, bounded list)."""
+    import datetime as dt
+
+    days = (hi - lo).days
+    return [lo + dt.timedelta(days=i) for i in range(days + 1)]
+
 
-    Micro-batches merge each user's polls (with the peak audience) into a
-    presence table bucketed by user; sessions of the touched buckets are
-    then rebuilt from it, so late polls that bridge or split sessions are
-    handled exactly.
+def merge_sessions(spark: SparkSession, target: str, polls: DataFrame,
+                   gap_seconds: int = SESSION_GAP_SECONDS) -> None:
+    """Merge one batch of (user_id, snapshot_ts, peak_viewers) polls into the session tables.
+
+    ``presence`` holds one row per user and poll (by poll date);
+    ``sessions`` holds one row per session (by end date).  Only sessions
+    within ``gap_seconds`` of a new poll can change, so for each touched
+    user the polls of the span covering them and the new polls are read
+    back and their sessions rebuilt; everything else is left alone.  A
+    session whose end moves to a later date leaves an inactive row in
+    its old date folder, so every rewritten folder keeps at least one row.
+    Replaying a batch recomputes the same sessions.
     """
-    rows = on_time(landing_stream(spark, landing, max_files_per_trigger)) \
-        .where(F.col("user_id").isNotNull()).select("user_id", "snapshot_ts", "viewer_count")
     presence_path, sessions_path = f"{target}/presence", f"{target}/sessions"
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+    gap = gap_seconds * 1_000_000
+    batch = (polls.groupBy("user_id", "snapshot_ts").agg(F.max("peak_viewers").alias("peak_viewers"))
+                  .withColumn("poll_date", vf.utc_date("snapshot_ts")))
 
-    def merge_presence(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    def max_merge(current, updates):
         both = updates if current is None else current.unionByName(updates)
-        return (both.groupBy("user_bucket", "user_id", "snapshot_ts")
-                    .agg(F.max("peak_viewers").alias("peak_viewers")))
+        return both.groupBy("poll_date", "user_id", "snapshot_ts").agg(F.max("peak_viewers").alias("peak_viewers"))
+
+    merge_partitions(spark, presence_path, batch.select("poll_date", "user_id", "snapshot_ts", "peak_viewers"),
+                     "poll_date", max_merge)
+    touched = batch.groupBy("user_id").agg(F.min("snapshot_ts").alias("min_p"), F.max("snapshot_ts").alias("max_p"))
+    bounds = touched.agg(F.min("min_p"), F.max("max_p")).first()
+    if bounds[0] is None:
+        return
+    earliest_end = vf.utc_date(F.lit(bounds[0]) - F.expr(f"INTERVAL {gap_seconds} SECONDS"))
+    try:
+        stored = spark.read.parquet(sessions_path).where(F.col("end_date") >= earliest_end)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        stored = None
+    if stored is not None:
+        near = (F.unix_micros("session_end") > F.unix_micros("min_p") - gap) & \
+               (F.unix_micros("session_start") < F.unix_micros("max_p") + gap)
+        affected = stored.where("active").join(touched, "user_id").where(near) \
+                         .select("user_id", "session_start", "session_end", "end_date")
+        spans = (touched.join(affected.groupBy("user_id").agg(F.min("session_start").alias("a_lo"),
+                                                                F.max("session_end").alias("a_hi")),
+                              "user_id", "left")
+                        .select("user_id", F.least("min_p", F.coalesce("a_lo", "min_p")).alias("lo"),
+                                F.greatest("max_p", F.coalesce("a_hi", "max_p")).alias("hi")))
+    else:
+        affected = None
+        spans = touched.select("user_id", F.col("min_p").alias("lo"), F.col("max_p").alias("hi"))
+    span_bounds = spans.agg(F.min("lo"), F.max("hi")).first()
+    dates = _dates_between(span_bounds[0].date(), span_bounds[1].date())
+    in_span = (spark.read.parquet(presence_path).where(F.col("poll_date").isin(*dates))
+                    .join(spans, "user_id")
+                    .where((F.col("snapshot_ts") >= F.col("lo")) & (F.col("snapshot_ts") <= F.col("hi")))
+                    .select("user_id", "snapshot_ts", "peak_viewers"))
+    rebuilt = (sessions_from_presence(in_span, gap_seconds)
+               .withColumns({"active": F.lit(True), "end_date": vf.utc_date("session_end")}))
+    columns = ["end_date", "user_id", "session_start", "session_end", "polls", "peak_viewers", "active"]
+    if affected is None:
+        updates = rebuilt.select(*columns)
+    else:
+        # Affected sessions are superseded: drop them where they are rewritten anyway,
+        # and leave an inactive row where their old end date would otherwise empty out.
+        superseded = (stored.join(affected.select("user_id", "session_start"), ["user_id", "session_start"], "left_semi")
+                            .where("active")
+                            .withColumn("active", F.lit(False)))
+        updates = rebuilt.select(*columns).unionByName(superseded.select(*columns))
+
+    def combine(current, upd):
+        if current is None:
+            return upd.where("active")
+        kept = current.join(upd.select("user_id", "session_start", "end_date"),
+                            ["user_id", "session_start", "end_date"], "left_anti")
+        fresh = upd.where("active")
+        stale = upd.where(~F.col("active")).join(fresh.select("end_date").distinct(), "end_date", "left_anti")
+        return kept.unionByName(fresh).unionByName(stale)
+
+    merge_partitions(spark, sessions_path, updates, "end_date", combine)
+
+
+def read_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """The active sessions of a session table."""
+    return (spark.read.parquet(f"{target}/sessions").where("active")
+                 .select("user_id", "session_start", "session_end", "polls", "peak_viewers"))
+
+
+def broadcaster_sessions(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sessions per broadcaster: runs of polls with no gap of 45 minutes or more.
+
+    Each micro-batch of on-time rows is reduced to one row per user and
+    poll and merged with :func:`merge_sessions`, so late polls that
+    bridge two sessions are handled exactly and the work per batch
+    follows the polls it brings, not the length of the history.
+    """
+    rows = on_time(landing_stream(spark, landing, max_files_per_trigger)) \
+        .where(F.col("user_id").isNotNull()) \
+        .select("user_id", "snapshot_ts", F.col("viewer_count").alias("peak_viewers"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        polls = (batch.groupBy("user_id", "snapshot_ts").agg(F.max("viewer_count").alias("peak_viewers"))
-                      .withColumn("user_bucket", bucket)
-                      .select("user_bucket", "user_id", "snapshot_ts", "peak_viewers"))
-        merge_partitions(session, presence_path, polls, "user_bucket", merge_presence)
-        touched = [r[0] for r in polls.select("user_bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = session.read.parquet(presence_path).where(F.col("user_bucket").isin(*touched))
-        rebuilt = sessions_from_presence(stored.select("user_id", "snapshot_ts", "peak_viewers")) \
-            .withColumn("user_bucket", bucket)
-        merge_partitions(session, sessions_path, rebuilt.select(
-            "user_bucket", "user_id", "session_start", "session_end", "polls", "peak_viewers"),
-            "user_bucket", lambda current, updates: updates)
+        merge_sessions(batch.sparkSession, target, batch)
 
     run_available(rows.writeStream.foreachBatch(sink), checkpoint)
-    return spark.read.parquet(sessions_path).select("user_id", "session_start", "session_end", "polls",
-                                                    "peak_viewers")
+    return read_sessions(spark, target)
 
 
 def refresh_snapshot(spark: SparkSession, landing: str, dimension: DataFrame, catalog: DataFrame | None,
