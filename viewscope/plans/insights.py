@@ -168,3 +168,36 @@ def approx_viewer_quantiles_by_game(spark: SparkSession, data_dir: str, accuracy
     return (named.groupBy("game_name").agg(F.count(F.lit(1)).alias("n"), qs.alias("qs"))
                  .select("game_name", "n", F.col("qs")[0].alias("p50"), F.col("qs")[1].alias("p90"),
                          F.col("qs")[2].alias("p99")))
+
+
+def game_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game and UTC day of polling, the poll with the most concurrent viewers of that game.
+
+    Copies of a broadcast in one poll count once (its largest audience);
+    games are clean keys, ties go to the earliest poll.
+    """
+    polls = broadcast_polls(spark, data_dir).where(F.col("game_id").isNotNull())
+    per_poll = polls.groupBy("game_id", "snapshot_ts").agg(
+        F.coalesce(F.sum("viewer_count"), F.lit(0)).cast("long").alias("concurrent"),
+        F.count(F.lit(1)).alias("live"))
+    best = F.max_by(F.struct("snapshot_ts", "concurrent", "live"),
+                    F.struct(F.col("concurrent"), -F.unix_micros("snapshot_ts")))
+    return (per_poll.withColumn("day", vf.utc_date("snapshot_ts"))
+                    .groupBy("game_id", "day").agg(best.alias("b"))
+                    .select("game_id", "day", "b.snapshot_ts", "b.concurrent", "b.live"))
+
+
+def language_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC start hour, each language's share of the hour's rows and of its audience."""
+    from viewscope.operators.calendar import timed_rows
+
+    rows = timed_rows(landing.stream_snapshots(spark, data_dir).select("started_at", "language", "viewer_count"))
+    counts = rows.groupBy("hour_of_day", "language").agg(
+        F.count(F.lit(1)).alias("stream_count"),
+        F.coalesce(F.sum("viewer_count"), F.lit(0)).cast("long").alias("total_viewers"))
+    hour = Window.partitionBy("hour_of_day")
+    hour_viewers = F.sum("total_viewers").over(hour)
+    return counts.select(
+        "hour_of_day", "language", "stream_count", "total_viewers",
+        (F.col("stream_count") / F.sum("stream_count").over(hour)).alias("row_share"),
+        F.when(hour_viewers != 0, F.col("total_viewers") / hour_viewers).alias("viewer_share"))
