@@ -13,8 +13,6 @@ LIST_LITERAL = rf"^\[\s*(?:(?:{LIST_ITEM})\s*(?:,\s*(?:{LIST_ITEM})\s*)*,?\s*)?\
 # Whole-number text, as a float column writes it too ('42' or '42.0').
 WHOLE_NUMBER = r"^[+-]?\d+(\.0*)?$"
 
-_PLACEHOLDER = "\u0000"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,14 +31,31 @@ def bool_text(text) -> Column:
     return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
 
 
+# Tokens of a quoted item's body: a hex escape, any other escape, or a run of plain text.
+ESCAPE_TOKEN = r"\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\x[0-9a-fA-F]{2}|\\.|[^\\]+|\\"
+
+# Single-character escapes of Python string literals and what they stand for.
+SIMPLE_ESCAPES = {"n": "\n", "t": "\t", "r": "\r", "a": "\x07", "b": "\x08", "f": "\x0c", "v": "\x0b",
+                  "0": "\x00", "\\": "\\", "'": "'", '"': '"'}
+
+
 def _unescape(body: Column) -> Column:
-    """Undo Python string escapes inside one quoted list item."""
-    body = F.regexp_replace(body, r"\\\\", _PLACEHOLDER)
-    body = F.regexp_replace(body, r"\\n", "\n")
-    body = F.regexp_replace(body, r"\\t", "\t")
-    body = F.regexp_replace(body, r"\\r", "\r")
-    body = F.regexp_replace(body, r"\\(.)", "$1")
-    return F.regexp_replace(body, _PLACEHOLDER, "\\\\")
+    """Undo Python string escapes inside one quoted list item.
+
+    The body is cut into escape sequences and plain runs; hex escapes
+    become their character through its UTF-32 bytes, so everything stays
+    in built-in functions.
+    """
+    def decode(token: Column) -> Column:
+        hex_digits = token.substr(F.lit(3), F.lit(8))
+        code_point = F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+        result = F.when(token.rlike(r"^\\[uUx][0-9a-fA-F]+$"), code_point)
+        for letter, value in SIMPLE_ESCAPES.items():
+            result = result.when(token == F.lit("\\" + letter), F.lit(value))
+        return result.otherwise(token)
+
+    tokens = F.regexp_extract_all(body, F.lit(ESCAPE_TOKEN), 0)
+    return F.array_join(F.transform(tokens, decode), "")
 
 
 def python_list(text) -> Column:
