@@ -125,3 +125,10 @@ def test_replace_table_over_jdbc(spark, scratch, sf_small):
 def normalized_rows(df):
     from tests.compare import normalized
     return normalized(df.collect())
+
+
+def test_sql_over_the_stored_table(spark, sf_small):
+    got = etl.query_streams_sql(spark, sf_small, "SELECT language, count(*) AS n FROM streams GROUP BY language")
+    direct = spark.read.parquet(f"{sf_small}/stream_snapshots.parquet").groupBy("language").count()
+    assert sorted((r.language or "", r.n) for r in got.collect()) == \
+        sorted((r.language or "", r["count"]) for r in direct.collect())

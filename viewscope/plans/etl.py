@@ -15,7 +15,7 @@ from viewscope.operators import games as g
 from viewscope.operators.broadcasts import filter_languages as keep_languages
 from viewscope.operators.broadcasts import process_broadcasts, project_processed
 from viewscope.operators.calendar import add_calendar as calendar_columns
-from viewscope.operators.pages import bound_pages, flatten_game_pages as flatten_games, flatten_pages
+from viewscope.operators.pages import bound_pages, flatten_game_pages as flatten_games, flatten_pages, page_flags
 from viewscope.plans.common import catalog_names, dimension_names
 from viewscope.schema import SNAPSHOT_COLUMNS, PROCESSED_COLUMNS, RAW_STREAM_FIELDS, struct_of
 from viewscope.session import new_run_dir
@@ -137,10 +137,10 @@ def flatten_stream_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bound_stream_pages(spark: SparkSession, data_dir: str, max_pages: int = 5) -> DataFrame:
     """The pages a polling run would have fetched, with their item counts."""
-    pages = landing.stream_pages(spark, data_dir).select("snapshot_ts", "request_language", "page_no",
-                                                         "data", "pagination")
-    return bound_pages(pages, max_pages).select("snapshot_ts", "request_language", "page_no",
-                                                "item_count", "has_cursor")
+    slim = page_flags(landing.stream_pages(spark, data_dir)).select(
+        "snapshot_ts", "request_language", "page_no", "item_count", "has_cursor", "is_last")
+    return bound_pages(slim, max_pages).select("snapshot_ts", "request_language", "page_no",
+                                               "item_count", "has_cursor")
 
 
 def flatten_game_pages(spark: SparkSession, data_dir: str) -> DataFrame:
