@@ -132,3 +132,37 @@ def test_sql_over_the_stored_table(spark, sf_small):
     direct = spark.read.parquet(f"{sf_small}/stream_snapshots.parquet").groupBy("language").count()
     assert sorted((r.language or "", r.n) for r in got.collect()) == \
         sorted((r.language or "", r["count"]) for r in direct.collect())
+
+
+def test_games_csv_missing_file_or_key_gives_empty_dimension(spark, scratch):
+    from viewscope.sources.extract_csv import read_games_csv
+    assert read_games_csv(spark, f"{scratch}/absent.csv").count() == 0
+    path = f"{scratch}/nokey.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("name\nAlpha\n")
+    assert read_games_csv(spark, path).count() == 0
+    good = f"{scratch}/games.csv"
+    with open(good, "w", encoding="utf-8") as fh:
+        fh.write("id,name\n10.0,Alpha\n")
+    assert [tuple(r) for r in read_games_csv(spark, good).collect()] == [("10.0", "Alpha", None)]
+
+
+def test_raw_csv_round_trip(spark, scratch, sf_small):
+    from viewscope.sources.extract_csv import read_extract_csv, read_games_csv, write_raw_csv
+    raw = etl.land_raw_extract(spark, sf_small, target=f"{scratch}/landed")
+    games = spark.read.parquet(f"{scratch}/landed/raw_games")
+    write_raw_csv(raw, games, f"{scratch}/csv")
+    back = read_extract_csv(spark, f"{scratch}/csv/streams").select(*raw.columns)
+    typed = raw.select(*[F.col(c).cast("string").alias(c) if c in ("snapshot_ts",) else F.col(c) for c in raw.columns])
+    assert back.count() == raw.count()
+    assert sorted(r.tags or [] for r in back.collect()) == sorted(r.tags or [] for r in typed.collect())
+    assert read_games_csv(spark, f"{scratch}/csv/games").count() == games.count()
+
+
+def test_union_batches_by_name(spark):
+    from viewscope.operators.pages import union_batches
+    a = spark.createDataFrame([("1", "en")], "id string, language string")
+    b = spark.createDataFrame([("de", "1")], "language string, id string")
+    c = spark.createDataFrame([("2",)], "id string")
+    rows = sorted((r.id, r.language or "") for r in union_batches([a, b, c]).collect())
+    assert rows == [("1", "de"), ("1", "en"), ("2", "")]

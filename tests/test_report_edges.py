@@ -137,3 +137,12 @@ def test_week_without_weekend_rows(spark):
 def test_zero_weekday_average_gives_null_lift(spark):
     daily = wk.daily_stats(week_rows(spark, [("Monday", 0), ("Saturday", 10)]))
     assert wk.weekend_lift(daily).first().lift_label is None
+
+
+def test_day_type_filter_breakdown_and_order(spark):
+    daily = wk.daily_stats(week_rows(spark, [("Sunday", 100), ("Monday", 100), ("Saturday", 400)]))
+    assert sorted(r.weekday for r in wk.filter_day_type(daily, True).collect()) == ["Saturday", "Sunday"]
+    assert [r.weekday for r in wk.filter_day_type(daily, False).collect()] == ["Monday"]
+    assert [r.weekday for r in wk.order_weekdays(daily).collect()] == ["Monday", "Saturday", "Sunday"]
+    breakdown = wk.day_breakdown(daily).orderBy("day_no").collect()
+    assert len(breakdown) == 7 and breakdown[5].day_type == "Weekend" and breakdown[1].day_type is None

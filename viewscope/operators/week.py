@@ -38,6 +38,22 @@ def complete_week(daily: DataFrame) -> DataFrame:
         "stream_count", "avg_viewers", "total_viewers", "max_viewers", "min_viewers")
 
 
+def filter_day_type(daily: DataFrame, weekend: bool) -> DataFrame:
+    """Keep the weekend days or the weekdays of a daily frame."""
+    return daily.where(F.col("is_weekend") == F.lit(weekend))
+
+
+def order_weekdays(daily: DataFrame) -> DataFrame:
+    """Daily rows in calendar order, Monday first (for display)."""
+    return daily.orderBy("day_no")
+
+
+def day_breakdown(daily: DataFrame) -> DataFrame:
+    """Seven rows, Monday to Sunday: weekday, day type and the three main measures."""
+    return complete_week(daily).select("day_no", "weekday", "day_type", "avg_viewers", "total_viewers",
+                                       "stream_count")
+
+
 def _two_day_types(one: DataFrame, fields: dict[str, tuple[str, str]]) -> DataFrame:
     """Turn one row of weekday/weekend columns into two rows by day type."""
     rows = F.array(*[

@@ -91,3 +91,37 @@ def read_processed_csv(spark: SparkSession, path: str) -> DataFrame:
         else:
             cols.append(F.col(c).try_cast(kind).alias(c))
     return text.select(*cols)
+
+
+def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a games CSV (``id``, ``name``, ``box_art_url``) by header, all text.
+
+    A missing file, or one without an ``id`` column, gives an empty
+    dimension rather than an error.
+    """
+    from pyspark.errors import AnalysisException
+
+    from viewscope.schema import GAMES
+
+    try:
+        text = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], GAMES)
+    if "id" not in text.columns:
+        return spark.createDataFrame([], GAMES)
+    cols = [F.col(c).alias(c) if c in text.columns else F.lit(None).cast("string").alias(c)
+            for c in ("id", "name", "box_art_url")]
+    return text.select(*cols)
+
+
+def write_raw_csv(streams: DataFrame, games: DataFrame, path: str) -> None:
+    """Overwrite the raw extract as two UTF-8 CSV tables with headers.
+
+    ``<path>/streams`` holds the broadcast rows (tags as a JSON array,
+    which :func:`read_extract_csv` reads back as a list literal) and
+    ``<path>/games`` the games they need.
+    """
+    write_processed_csv(streams, f"{path.rstrip('/')}/streams")
+    games.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path.rstrip('/')}/games")
