@@ -146,3 +146,14 @@ def test_day_type_filter_breakdown_and_order(spark):
     assert [r.weekday for r in wk.order_weekdays(daily).collect()] == ["Monday", "Saturday", "Sunday"]
     breakdown = wk.day_breakdown(daily).orderBy("day_no").collect()
     assert len(breakdown) == 7 and breakdown[5].day_type == "Weekend" and breakdown[1].day_type is None
+
+
+def test_previous_count_crosses_day_buckets(spark):
+    import datetime as dt
+    from viewscope.operators.history import previous_count
+    t = dt.datetime(2024, 3, 1, 23, 30)
+    rows = [("a", t, 1), ("a", t + dt.timedelta(minutes=15), 2), ("a", t + dt.timedelta(minutes=45), 3),
+            ("a", t + dt.timedelta(days=3), 4), ("b", t + dt.timedelta(minutes=45), 9)]
+    df = spark.createDataFrame(rows, "id string, snapshot_ts timestamp, viewer_count long")
+    got = sorted((r.id, r.viewer_count, r.prev_count) for r in previous_count(df).collect())
+    assert got == [("a", 1, None), ("a", 2, 1), ("a", 3, 2), ("a", 4, 3), ("b", 9, None)]

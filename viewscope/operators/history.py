@@ -107,11 +107,34 @@ def streamer_growth(rows: DataFrame) -> DataFrame:
         "user_id", "day", "peak_viewers", "prev_day", "prev_peak", "growth_pct")
 
 
+def previous_count(polls: DataFrame) -> DataFrame:
+    """Add ``prev_count``: the audience at the same broadcast's previous poll.
+
+    A broadcast can be live for a very long time, so the ordering work is
+    split by (id, UTC day of the poll): the previous poll inside a day
+    comes from a window over that day only, and for a day's first poll
+    from a one-row-per-day summary of the broadcast's earlier days.
+    """
+    day = polls.withColumn("_day", vf.utc_date("snapshot_ts"))
+    in_day = Window.partitionBy("id", "_day").orderBy("snapshot_ts")
+    with_lag = day.withColumn("_prev", F.lag("viewer_count").over(in_day))
+    last_of_day = (day.groupBy("id", "_day")
+                      .agg(F.max_by("viewer_count", "snapshot_ts").alias("_last"))
+                      .withColumn("_carry", F.lag("_last").over(Window.partitionBy("id").orderBy("_day")))
+                      .select("id", "_day", "_carry"))
+    joined = with_lag.join(last_of_day, ["id", "_day"], "left")
+    return (joined.withColumn("prev_count", F.coalesce("_prev", "_carry"))
+                  .drop("_day", "_prev", "_carry"))
+
+
 def viewer_spikes(polls: DataFrame, factor: int = 5, floor: int = 10) -> DataFrame:
-    """Polls where a broadcast's audience is at least ``factor`` times its previous poll's."""
-    counted = polls.where(F.col("viewer_count").isNotNull())
-    w = Window.partitionBy("id").orderBy("snapshot_ts")
-    with_prev = counted.withColumn("prev_count", F.lag("viewer_count").over(w))
+    """Polls where a broadcast's audience is at least ``factor`` times its previous poll's.
+
+    Only polls with a count take part, and the previous count must be at
+    least ``floor``.
+    """
+    counted = polls.where(F.col("viewer_count").isNotNull()).select("id", "snapshot_ts", "viewer_count")
+    with_prev = previous_count(counted)
     return (with_prev.where((F.col("prev_count") >= floor) &
                             (F.col("viewer_count") >= F.col("prev_count") * factor))
                      .select("id", "snapshot_ts", "prev_count", "viewer_count"))
