@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewscope import functions as vf
+from viewscope.sources.tables import by_partition_ranges
 
 POLL_KEY = ["snapshot_ts", "id"]
 HISTORY_COLUMNS = ["snapshot_ts", "id", "landed_at", "viewer_count", "game_id"]
@@ -66,7 +67,7 @@ def merge_history(spark: SparkSession, target: str, batch: DataFrame) -> None:
         merged = merged.withColumn("snapshot_date", vf.utc_date("snapshot_ts")).checkpoint()
     else:
         merged = reduced
-    (merged.write.mode("overwrite")
+    (by_partition_ranges(merged, ["snapshot_date"]).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("snapshot_date").parquet(target))
 

@@ -27,12 +27,24 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def by_partition_ranges(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Arrange rows so that a partitioned write makes few files.
+
+    Rows are range-partitioned on the partition columns, then on a hash
+    of the whole row: each task holds a contiguous run of partition
+    values (so files grow with tasks plus partitions, not their product),
+    and a partition value holding many rows is still split over several
+    tasks.  The hash is deterministic, so a retried task gets the same rows.
+    """
+    return df.repartitionByRange(*[F.col(c) for c in partition_cols], F.xxhash64(*df.columns))
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace whatever is at ``path`` with ``df`` as Parquet."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        by_partition_ranges(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def write_version(df: DataFrame, target: str, label: str = "v") -> str:
@@ -154,7 +166,7 @@ def merge_partitions(spark: SparkSession, target: str, updates: DataFrame, parti
         merged = combine(None, updates)
     else:
         merged = combine(current.select(*updates.columns), updates).checkpoint()
-    (merged.select(*updates.columns).write.mode("overwrite")
+    (by_partition_ranges(merged.select(*updates.columns), [partition_col]).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col).parquet(target))
 
