@@ -29,11 +29,17 @@ def game_diversity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_diversity_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per broadcast language: rows, distinct clean game keys and distinct broadcasters."""
-    rows = landing.stream_snapshots(spark, data_dir).select("language", "game_id", "user_id")
-    return rows.groupBy("language").agg(
-        F.count(F.lit(1)).alias("stream_count"),
-        F.count_distinct(vf.normalize_key("game_id")).alias("distinct_games"),
+    """Per broadcast language: rows, distinct clean game keys and distinct broadcasters.
+
+    Rows are first reduced to (language, game, broadcaster) with a count,
+    so the two distinct counts work on the reduced rows.
+    """
+    rows = landing.stream_snapshots(spark, data_dir).select(
+        "language", vf.normalize_key("game_id").alias("game_key"), "user_id")
+    reduced = rows.groupBy("language", "game_key", "user_id").agg(F.count(F.lit(1)).alias("rows"))
+    return reduced.groupBy("language").agg(
+        F.sum("rows").alias("stream_count"),
+        F.count_distinct("game_key").alias("distinct_games"),
         F.count_distinct("user_id").alias("distinct_broadcasters"),
     )
 
@@ -83,19 +89,26 @@ def language_mix_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("stream_count") / game_rows)
 
 
-def _tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per broadcast and distinct tag list, with its row count and audience.
+
+    A broadcast usually keeps its tags across polls, so reducing first
+    leaves far fewer lists to explode; the reduction combines map-side.
+    """
     rows = landing.stream_snapshots(spark, data_dir).select("id", "viewer_count", "tags")
     clean = F.array_distinct(F.filter("tags", lambda t: t.isNotNull() & (F.length(t) > 0)))
-    return rows.withColumn("tags", clean)
+    return (rows.withColumn("tags", clean).where(F.size("tags") > 0)
+                .groupBy("id", "tags")
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum("viewer_count").alias("viewers")))
 
 
 def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, broadcasts and audience per tag (a tag counts once per row)."""
-    exploded = _tag_rows(spark, data_dir).select("id", "viewer_count", F.explode("tags").alias("tag"))
+    exploded = _tag_lists(spark, data_dir).select("id", "rows", "viewers", F.explode("tags").alias("tag"))
     return exploded.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("stream_count"),
+        F.sum("rows").alias("stream_count"),
         F.count_distinct("id").alias("broadcasts"),
-        F.sum("viewer_count").alias("total_viewers"),
+        F.sum("viewers").alias("total_viewers"),
     )
 
 
@@ -104,7 +117,7 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Pairs are formed within one row's (short) tag list, never across rows.
     """
-    rows = _tag_rows(spark, data_dir).select("id", F.array_sort("tags").alias("tags"))
+    rows = _tag_lists(spark, data_dir).select("id", F.array_sort("tags").alias("tags"))
     pairs = F.flatten(F.transform(
         "tags",
         lambda a, i: F.transform(F.slice("tags", i + 2, F.greatest(F.size("tags"), F.lit(1))),
@@ -114,12 +127,19 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word frequencies in lower-cased titles: rows holding a word, and distinct broadcasts."""
+    """Word frequencies in lower-cased titles: rows holding a word, and distinct broadcasts.
+
+    Titles are first reduced to one row per broadcast and title with its
+    row count, since a broadcast keeps its title over many polls; words
+    are then extracted once per distinct title.
+    """
     rows = landing.stream_snapshots(spark, data_dir).select("id", "title")
+    titles = (rows.where(F.col("title").isNotNull())
+                  .groupBy("id", "title").agg(F.count(F.lit(1)).alias("rows")))
     words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(WORD_PATTERN), 0))
-    exploded = rows.where(F.col("title").isNotNull()).select("id", F.explode(words).alias("word"))
+    exploded = titles.select("id", "rows", F.explode(words).alias("word"))
     return exploded.groupBy("word").agg(
-        F.count(F.lit(1)).alias("stream_count"),
+        F.sum("rows").alias("stream_count"),
         F.count_distinct("id").alias("broadcasts"),
     )
 
