@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 LATE_AFTER_SECONDS = 3600
 
 
-def row_fingerprints(rows: DataFrame) -> DataFrame:
+def fingerprint_columns(rows: DataFrame) -> list:
     """A 128-bit fingerprint per row: two independent 64-bit hashes of every column.
 
     Counting distinct fingerprints instead of distinct rows shuffles 16
@@ -32,22 +32,23 @@ def row_fingerprints(rows: DataFrame) -> DataFrame:
     mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in rows.columns])
     values = [F.to_json(F.col(c)) if dtype.startswith(("array", "struct", "map")) else F.col(c)
               for c, dtype in rows.dtypes]
-    return rows.select(F.xxhash64(mask, *values).alias("h1"),
-                       F.xxhash64(F.lit("second"), mask, *values).alias("h2"))
+    return [F.xxhash64(mask, *values).alias("_h1"), F.xxhash64(F.lit("second"), mask, *values).alias("_h2")]
 
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing-row counts per check over the broadcast landing, with the total.
 
-    All row checks run in one aggregation; repeated rows (rows minus
-    distinct rows) come from counting distinct row fingerprints.
+    One scan and one aggregation: the row checks are conditional counts,
+    and repeated rows (rows minus distinct rows) come from a distinct
+    count of row fingerprints in the same aggregate.
     """
     rows = landing.stream_snapshots(spark, data_dir)
+    fingerprinted = rows.select("*", *fingerprint_columns(rows))
     known = (dimension_names(spark, data_dir).select("game_id")
              .unionByName(catalog_names(spark, data_dir).select("game_id")).distinct()
              .withColumn("_known", F.lit(True)))
-    keyed = rows.withColumn("_key", vf.normalize_key("game_id")) \
-                .join(known.withColumnRenamed("game_id", "_key"), "_key", "left")
+    keyed = fingerprinted.withColumn("_key", vf.normalize_key("game_id")) \
+                         .join(known.withColumnRenamed("game_id", "_key"), "_key", "left")
     lateness = F.unix_micros("landed_at") - F.unix_micros("snapshot_ts")
     checks = {
         "missing_game_id": F.coalesce(F.col("game_id") == "", F.col("game_id").isNull()),
@@ -59,11 +60,10 @@ def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "late_row": F.coalesce(lateness > LATE_AFTER_SECONDS * 1_000_000, F.lit(False)),
         "missing_language": F.col("language").isNull(),
     }
-    counts = keyed.agg(F.count(F.lit(1)).alias("total_rows"),
-                       *[F.count_if(cond).alias(name) for name, cond in checks.items()])
-    distinct_rows = row_fingerprints(rows).distinct().agg(F.count(F.lit(1)).alias("d"))
-    repeated = (F.col("total_rows") - distinct_rows.scalar()).alias("repeated_row")
-    one = counts.select("*", repeated)
+    one = keyed.agg(F.count(F.lit(1)).alias("total_rows"),
+                    *[F.count_if(cond).alias(name) for name, cond in checks.items()],
+                    F.count_distinct("_h1", "_h2").alias("_distinct"))
+    one = one.withColumn("repeated_row", F.col("total_rows") - F.col("_distinct"))
     names = list(checks) + ["repeated_row"]
     entries = F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("failing_rows"),
                                  F.col("total_rows").alias("total_rows")) for n in names])
