@@ -166,3 +166,17 @@ def test_union_batches_by_name(spark):
     c = spark.createDataFrame([("2",)], "id string")
     rows = sorted((r.id, r.language or "") for r in union_batches([a, b, c]).collect())
     assert rows == [("1", "de"), ("1", "en"), ("2", "")]
+
+
+def test_replace_table_ignores_a_temporary_view_of_the_same_name(spark, scratch):
+    name = "streams_view_clash"
+    replace_table(spark.createDataFrame([("a", 1)], "id string, viewer_count long"), name,
+                  location_root=f"{scratch}/tables")
+    spark.createDataFrame([("x",)], "other string").createOrReplaceTempView(name)
+    try:
+        got = replace_table(spark.createDataFrame([("b", 2)], "id string, viewer_count long"), name,
+                            location_root=f"{scratch}/tables")
+        assert [r.id for r in got.collect()] == ["b"]
+        assert spark.table(name).columns == ["other"]
+    finally:
+        spark.catalog.dropTempView(name)

@@ -269,14 +269,18 @@ GROUP BY language, game_name
 
 def query_streams_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_STREAMS_SQL,
                       table_path: str | None = None) -> DataFrame:
-    """Run a SQL statement over the stored broadcast table, registered as ``streams``.
+    """Run a SQL statement over the stored broadcast table, visible to it as ``streams``.
 
     Without ``table_path`` the processed table is first stored from the
-    landing.
+    landing.  The name is a temporary view that exists only while the
+    statement is analysed.
     """
     if table_path is None:
         stored = publish_clustered_streams(spark, data_dir)
     else:
         stored = spark.read.parquet(table_path)
     stored.createOrReplaceTempView("streams")
-    return spark.sql(sql)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.dropTempView("streams")

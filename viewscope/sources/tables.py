@@ -98,9 +98,10 @@ def replace_table(df: DataFrame, name: str = "streams", url: str | None = None,
 
     With a database ``url`` the rows go through JDBC, replacing the table;
     array and struct columns travel as JSON text and are parsed back.
-    Otherwise the table is a catalog table: the rows are first written
-    whole to a fresh folder, and only then does the catalog entry switch
-    to it, so readers see the old rows or the new ones, never a mix.
+    Otherwise the table is a catalog table in the current database (a
+    temporary view of the same name is left alone): the rows are first
+    written whole to a fresh folder, and only then does the catalog entry
+    switch to it, so readers see the old rows or the new ones, never a mix.
     """
     spark = df.sparkSession
     if url:
@@ -118,15 +119,17 @@ def replace_table(df: DataFrame, name: str = "streams", url: str | None = None,
         from viewscope.session import work_root
         location_root = f"{work_root(spark)}/tables"
     path = write_version(df, f"{location_root.rstrip('/')}/{name}")
-    if spark.catalog.tableExists(name):
-        current = spark.table(name).schema
+    database = spark.catalog.currentDatabase()
+    qualified = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        current = spark.table(qualified).schema
         if current == spark.read.parquet(path).schema:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(name)
-            return spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    return spark.table(name)
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(qualified)
+            return spark.table(qualified)
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    return spark.table(qualified)
 
 
 def write_clustered(df: DataFrame, path: str, partition_col: str = "language",
