@@ -169,16 +169,31 @@ def new_broadcasters(rows: DataFrame) -> DataFrame:
             .withColumn("returning", F.col("active") - F.col("new")))
 
 
+def poll_sequence(polls: DataFrame) -> DataFrame:
+    """Each distinct poll time with the next one (``next_ts``, null for the last).
+
+    Polls are ordered within their UTC day; a day's last poll takes the
+    first poll of the next day that has polls, from a one-row-per-day
+    summary, so no step orders more than a day of polls or one row per day.
+    """
+    day = polls.withColumn("_day", vf.utc_date("snapshot_ts"))
+    in_day = day.withColumn("_next", F.lead("snapshot_ts").over(Window.partitionBy("_day").orderBy("snapshot_ts")))
+    firsts = (day.groupBy("_day").agg(F.min("snapshot_ts").alias("_first"))
+                 .withColumn("_carry", F.lead("_first").over(Window.orderBy("_day")))
+                 .select("_day", "_carry"))
+    return (in_day.join(firsts, "_day", "left")
+                  .select("snapshot_ts", F.coalesce("_next", "_carry").alias("next_ts")))
+
+
 def snapshot_churn(rows: DataFrame) -> DataFrame:
     """Between consecutive polls: broadcasts live, appeared, disappeared and stayed.
 
     Presence rows (poll, id) are unioned with the previous poll's ids
     shifted onto the next poll, then counted in one aggregation; the poll
-    sequence itself is one row per poll.
+    sequence comes from :func:`poll_sequence`.
     """
     present = rows.where(F.col("id").isNotNull()).select("snapshot_ts", "id").distinct()
-    polls = rows.select("snapshot_ts").distinct()
-    sequence = polls.withColumn("next_ts", F.lead("snapshot_ts").over(Window.orderBy("snapshot_ts")))
+    sequence = poll_sequence(rows.select("snapshot_ts").distinct())
     shifted = (present.join(sequence, "snapshot_ts")
                       .where(F.col("next_ts").isNotNull())
                       .select(F.col("next_ts").alias("snapshot_ts"), "id",
