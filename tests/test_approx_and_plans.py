@@ -89,3 +89,20 @@ def test_dimension_join_is_broadcast(spark, sf_mid):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final or "BroadcastExchange" in final
+
+
+def test_partitioned_merge_writes_few_files(spark, sf_small, scratch):
+    import os
+
+    from viewscope.operators import history as hist
+
+    target = f"{scratch}/history"
+    rows = spark.read.parquet(f"{sf_small}/stream_snapshots.parquet").repartition(8, "id")
+    hist.merge_history(spark, target, rows.select(*hist.HISTORY_COLUMNS))
+    dates = [d for d in os.listdir(target) if d.startswith("snapshot_date=")]
+    files = [f for d in dates for f in os.listdir(os.path.join(target, d)) if f.endswith(".parquet")]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(dates) > 10
+    assert len(files) <= tasks + len(dates)
+    same = hist.latest_per_key(rows)
+    assert hist.read_history(spark, target).count() == same.count()
