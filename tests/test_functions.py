@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from viewscope import functions as vf
 from viewscope.operators.calendar import add_calendar

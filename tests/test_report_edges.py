@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.landing import snapshot_row, snapshots_frame
 from viewscope.operators import game_report as gr

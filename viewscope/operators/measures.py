@@ -41,7 +41,3 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], n: int
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
               .where(F.col(rank_col) <= n))
 
-
-def linear_quantiles(values: str, probabilities: list[float]) -> Column:
-    """Exact percentiles with linear interpolation between order statistics."""
-    return F.percentile(F.col(values), F.array(*[F.lit(p) for p in probabilities]))

@@ -101,11 +101,6 @@ GAMES = T.StructType([
     T.StructField("box_art_url", T.StringType()),
 ])
 
-GAME_NAMES = T.StructType([
-    T.StructField("game_id", T.StringType()),
-    T.StructField("game_name", T.StringType()),
-])
-
 # The extract CSV, every field text except the run time.
 EXTRACT_CSV_COLUMNS = [
     "extracted_at", "id", "user_id", "user_login", "user_name", "game_id", "game_name", "type",

@@ -14,8 +14,6 @@ from viewscope import functions as vf
 from viewscope.operators.broadcasts import strip_float_suffix
 from viewscope.schema import EXTRACT_CSV_COLUMNS, PROCESSED_TYPES
 
-TYPED_FIELDS = {"extracted_at", "game_id", "viewer_count", "tags", "is_mature"}
-
 # Options that keep awkward text intact: RFC 4180 quoting, quoted line
 # breaks, outer spaces kept, UTF-8, UTC timestamps with microseconds.
 CSV_OPTIONS = {
