@@ -1,0 +1 @@
+"""Reading landed tables and the extract CSV; writing, publishing, replacing and merging tables."""
