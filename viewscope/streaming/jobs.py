@@ -43,7 +43,10 @@ def hourly_viewers(spark: SparkSession, landing: str, target: str, checkpoint: s
     """Hourly audience totals by poll time, late rows dropped; returns the result table.
 
     Windows are whole UTC hours of snapshot_ts.  Each micro-batch emits
-    the windows it changed and they replace their stored rows.
+    the windows it changed and they replace their stored rows.  Distinct
+    broadcasts are counted from a set of ids kept in each open window's
+    state: at most the broadcasts live in one hour, released once the
+    watermark passes the window.
     """
     rows = on_time(landing_stream(spark, landing, max_files_per_trigger))
     windows = (rows.withWatermark("snapshot_ts", LATE_AFTER)
