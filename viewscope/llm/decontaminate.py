@@ -62,16 +62,17 @@ class PassageSpace:
             return []
         unknown = len(self.column)
         get = self.column.get
-        column = np.array([get(w, unknown) for w in words])
+        column = np.fromiter((get(w, unknown) for w in words), np.int64, len(words))
         weight = self.rarity[column] ** 2
         known = np.r_[0, np.cumsum(np.where(column < unknown, weight, 0))]
         total = np.r_[0, np.cumsum(weight)]
         start = np.arange(0, max(1, len(words) - WINDOW + STRIDE), STRIDE)
         end = np.minimum(start + WINDOW, len(words))
-        # A window's cosine can't exceed the part of its length that passage words make up.
+        # A window's squared cosine can't exceed the part of its squared length that
+        # passage words make up, here measured as if no word stood in it twice.
         share = (known[end] - known[start]) / np.maximum(total[end] - total[start], 1e-9)
         best: dict[int, tuple] = {}
-        for at in start[share >= (least_cosine / 2) ** 2]:
+        for at in start[share >= 0.8 * least_cosine ** 2]:
             counts = Counter(column[at:at + WINDOW].tolist())
             apart = counts.pop(unknown, 0) * self.rarity[unknown] ** 2
             where = np.fromiter(counts, np.int64, len(counts))
@@ -168,7 +169,7 @@ def passage_space(docs: DataFrame, benchmark: DataFrame, *, text_col: str, item_
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", rank: int = 256, least_cosine: float = 0.4,
+               item_col: str = "item_id", item_text_col: str = "text", rank: int = 256, least_cosine: float = 0.35,
                least_overlap: float = 0.7) -> DataFrame:
     """``(doc_id, item_id, cosine, overlap, start_word)`` for every document and benchmark item it contains.
 

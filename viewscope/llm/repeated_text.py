@@ -232,9 +232,9 @@ def remove_repeated(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                                     "key": np.concatenate([x[4] for x in found])})
 
     runs = stored(rows.select("a", "b", "data").mapInPandas(find_anchors, "a long, b int, first int, last int, key long"), "anchors")
-    repeated = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    by_row = runs.distinct().join(repeated, "key").groupBy("a", "b").agg(
-        F.collect_list(F.struct("first", "last", "key")).alias("runs"))
+    # Stored, so that the join below can split a key that many rows have.
+    repeated = stored(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-anchors")
+    by_row = runs.join(repeated, "key").groupBy("a", "b").agg(F.collect_set(F.struct("first", "last", "key")).alias("runs"))
 
     def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -247,7 +247,8 @@ def remove_repeated(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                 yield pd.DataFrame({"key": [k for k, _ in pieces], "piece": [p for _, p in pieces], "places": list(pieces.values())})
 
     place = "array<struct<a: long, b: int, at: int>>"
-    pieces = (rows.join(by_row, ["a", "b"]).select("a", "b", "data", "runs")
+    # The same columns as in the last join, so that Spark shuffles the texts once for both.
+    pieces = (rows.join(by_row, ["a", "b"]).select("a", "b", "doc_id", "data", "runs")
               .mapInPandas(cut_pieces, f"key long, piece binary, places {place}")
               .repartition("key").sortWithinPartitions("key"))
 

@@ -1,6 +1,6 @@
 """Toxicity classifier that is taught to ignore which group of people a text names.
 
-A logistic regression over the words present in a text.  For every training
+A logistic regression over the words and word beginnings present in a text.  For every training
 text that names a group, a copy with the group's name swapped for another is
 made, and the difference between the two scores is penalised.  Words for
 groups then carry next to no weight of their own, so a neutral mention does
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from viewscope.llm.splits import bounded_share
 
 WORD = re.compile(r"[^\W\d_]+")
+STEM = 5  # compounds and inflected forms of a word share at least so many letters
 
 # Names of groups; within a line, each may stand for any other.
 IDENTITY_TERMS = [
@@ -43,8 +44,9 @@ SWAPS = {word: line.split() for line in IDENTITY_TERMS for word in line.split()}
 
 
 def words(text: str | None) -> set[str]:
-    """The distinct lower-cased words of a text."""
-    return set(WORD.findall(text.lower())) if text else set()
+    """The distinct lower-cased words of a text, and the beginnings of its longer words as ``begin*``."""
+    found = set(WORD.findall(text.lower())) if text else set()
+    return found | {f"{w[:STEM]}*" for w in found if len(w) > STEM}
 
 
 @dataclass
@@ -60,7 +62,7 @@ class ToxicityModel:
 
 
 def fit(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        max_rows: int = 20_000, max_words: int = 4_000, swap_penalty: float = 5.0) -> ToxicityModel:
+        max_rows: int = 20_000, max_words: int = 4_000, swap_penalty: float = 200.0) -> ToxicityModel:
     """Fit on about ``max_rows`` labelled texts, chosen by a hash of their id.
 
     The ``max_words`` words that best tell the classes apart are counted on
@@ -105,7 +107,7 @@ def fit(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
 
 
 def _regress(table: pd.DataFrame, vocabulary: list[str], column: dict[str, int], swap_penalty: float,
-             steps: int = 300, ridge: float = 2e-4) -> ToxicityModel:
+             steps: int = 300, ridge: float = 1e-4) -> ToxicityModel:
     """Adam on logistic loss, ridge and the squared score change of each swap."""
     table = table.assign(key=table["words"].map(lambda w: tuple(map(int, w)))).sort_values(["key", "y"])
     rows = table["key"].tolist()
