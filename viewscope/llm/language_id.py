@@ -23,7 +23,7 @@ from viewscope.llm.splits import bounded_share
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 100_000
 
 
 def word_counts(text: str | None) -> Counter:
@@ -73,7 +73,7 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        rows_per_language: int = 800, entries_per_size: int = 60_000) -> LanguageModel:
+        rows_per_language: int = 800, entries_per_size: int = 40_000) -> LanguageModel:
     """Learn word and n-gram frequencies from about ``rows_per_language`` documents of each language.
 
     The documents are chosen by a hash of their id.  The model keeps the

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from viewscope.llm.storage import stored
 
-MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 450_000
 MEMO_WORD_BYTES = 48
 
 # Byte-level vocabularies write bytes that don't print as the letters from U+0100 on.

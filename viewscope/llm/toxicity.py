@@ -46,7 +46,7 @@ SWAPS = {word: line.split() for line in IDENTITY_TERMS for word in line.split()}
 def words(text: str | None) -> set[str]:
     """The distinct lower-cased words of a text, and the beginnings of its longer words as ``begin*``."""
     found = set(WORD.findall(text.lower())) if text else set()
-    return found | {f"{w[:STEM]}*" for w in found if len(w) > STEM}
+    return found | {f"{w[:STEM]}*" for w in found if len(w) > STEM and w not in SWAPS}
 
 
 @dataclass
