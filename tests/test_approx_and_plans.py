@@ -91,18 +91,36 @@ def test_dimension_join_is_broadcast(spark, sf_mid):
     assert "BroadcastHashJoin" in final or "BroadcastExchange" in final
 
 
-def test_partitioned_merge_writes_few_files(spark, sf_small, scratch):
+def test_merges_add_a_batch_and_leave_stored_files_alone(spark, sf_small, scratch):
     import os
 
     from viewscope.operators import history as hist
 
     target = f"{scratch}/history"
     rows = spark.read.parquet(f"{sf_small}/stream_snapshots.parquet").repartition(8, "id")
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(target) for f in names if f.endswith(".parquet")}
     hist.merge_history(spark, target, rows.select(*hist.HISTORY_COLUMNS))
-    dates = [d for d in os.listdir(target) if d.startswith("snapshot_date=")]
-    files = [f for d in dates for f in os.listdir(os.path.join(target, d)) if f.endswith(".parquet")]
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert len(dates) > 10
-    assert len(files) <= tasks + len(dates)
-    same = hist.latest_per_key(rows)
-    assert hist.read_history(spark, target).count() == same.count()
+    first = files()
+    assert len(first) <= 8
+    hist.merge_history(spark, target, rows.select(*hist.HISTORY_COLUMNS))
+    assert first < files()
+    assert hist.read_history(spark, target).count() == hist.latest_per_key(rows).count()
+
+
+def test_a_failed_merge_leaves_the_stored_rows(spark, scratch):
+    import datetime as dt
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from viewscope.operators import history as hist
+
+    target, poll = f"{scratch}/history", dt.datetime(2024, 3, 1, 12)
+    old = spark.createDataFrame([(poll, "a", poll, 5, "g")], hist.HISTORY_SCHEMA)
+    new = old.withColumns({"landed_at": F.expr("landed_at + INTERVAL 1 HOUR"), "viewer_count": F.lit(7).cast("long")})
+    hist.merge_history(spark, target, old)
+    with pytest.raises(Exception):
+        hist.merge_history(spark, target, new.withColumn("viewer_count", F.raise_error(F.lit("broken")).cast("long")))
+    assert [r["viewer_count"] for r in hist.read_history(spark, target).collect()] == [5]
+    hist.merge_history(spark, target, new)
+    assert [r["viewer_count"] for r in hist.read_history(spark, target).collect()] == [7]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 
+from pyspark.sql import functions as F
+
 from viewscope import functions as vf
 from viewscope.operators.calendar import add_calendar
 
@@ -79,3 +81,16 @@ def test_extract_text_typing(spark):
     assert [tuple(r) for r in got] == [
         (123, True, ["English", "FPS"]), (123, False, ["Let's Play"]), (None, None, []),
         (None, None, None), (None, True, ["a'b", "c"]), (-4, None, ["x"])]
+
+
+def test_text_with_a_final_line_break_is_not_typed(spark):
+    row = spark.range(1).select(
+        vf.whole_number(F.lit("42\n")), vf.parse_utc(F.lit("2024-03-01T10:00:00Z\n")), vf.python_list(F.lit("['a']\n")),
+        vf.normalize_key(F.lit("10.0\n")), vf.normalize_key(F.lit("nan"), nan_is_null=False)).first()
+    assert tuple(row) == (None, None, None, "10.0\n", "nan")
+
+
+def test_long_tag_lists(spark):
+    tags = [f"tag {i}" for i in range(10_000)] + ["x" * 100_000, "it's \\ \"odd\""]
+    frame = spark.createDataFrame([(repr(tags),), (repr(tags)[:-1],)], "t string")
+    assert [r[0] for r in frame.select(vf.python_list("t")).collect()] == [tags, None]

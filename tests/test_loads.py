@@ -180,3 +180,20 @@ def test_replace_table_ignores_a_temporary_view_of_the_same_name(spark, scratch)
         assert spark.table(name).columns == ["other"]
     finally:
         spark.catalog.dropTempView(name)
+
+
+def test_a_blank_language_stays_blank(spark, scratch):
+    from viewscope.sources.tables import read_clustered, write_clustered
+
+    rows = spark.createDataFrame([("", 1), (None, 2), ("en", 3)], "language string, n int")
+    write_clustered(rows, f"{scratch}/out", cluster_cols=["n"])
+    assert sorted((r.n, r.language) for r in read_clustered(spark, f"{scratch}/out", rows.schema).collect()) == [
+        (1, ""), (2, None), (3, "en")]
+
+
+def test_sql_and_no_rewrite_over_a_published_table(spark, sf_mid, scratch):
+    from viewscope.plans import etl
+
+    rows = etl.snapshot_etl(spark, sf_mid, target=f"{scratch}/streams")
+    counted = etl.query_streams_sql(spark, f"{scratch}/nowhere", "SELECT count(*) AS n FROM streams", f"{scratch}/streams")
+    assert counted.first().n == rows.count() > 0

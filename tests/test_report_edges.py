@@ -156,3 +156,12 @@ def test_previous_count_crosses_day_buckets(spark):
     df = spark.createDataFrame(rows, "id string, snapshot_ts timestamp, viewer_count long")
     got = sorted((r.id, r.viewer_count, r.prev_count) for r in previous_count(df).collect())
     assert got == [("a", 1, None), ("a", 2, 1), ("a", 3, 2), ("a", 4, 3), ("b", 9, None)]
+
+
+def test_title_words_use_the_simple_lower_case(spark, tmp_path):
+    from viewscope.plans import insights
+
+    rows = [("1", "İstanbul İstanbul ON"), ("2", "istanbul")]
+    spark.createDataFrame(rows, "id string, title string").write.parquet(f"{tmp_path}/stream_snapshots.parquet")
+    found = {r.word: (r.stream_count, r.broadcasts) for r in insights.title_keyword_counts(spark, str(tmp_path)).collect()}
+    assert found == {"istanbul": (2, 2), "on": (1, 1)}

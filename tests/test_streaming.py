@@ -114,16 +114,58 @@ def test_sessions_in_reverse_arrival_order(spark, scratch, sf_mid):
     same(got, jobs.sessions_from_presence(presence).select(*got.columns))
 
 
-def test_session_merge_bridges_two_sessions(spark, scratch):
+def land(spark, folder, number, polls, delay=1):
+    """One landed file of made-up polls by one user; each landed ``delay`` minutes after its poll."""
     import datetime as dt
-    t0 = dt.datetime(2024, 3, 1, 23, 30)
-    polls = lambda ts: spark.createDataFrame([("u", t, 5) for t in ts],
-                                              "user_id string, snapshot_ts timestamp, peak_viewers long")
-    target = f"{scratch}/s"
-    jobs.merge_sessions(spark, target, polls([t0, t0 + dt.timedelta(minutes=60)]))
-    assert len(jobs.read_sessions(spark, target).collect()) == 2
-    jobs.merge_sessions(spark, target, polls([t0 + dt.timedelta(minutes=30)]))
-    rows = jobs.read_sessions(spark, target).collect()
-    assert [(r.session_start, r.session_end, r.polls) for r in rows] == [(t0, t0 + dt.timedelta(minutes=60), 3)]
-    jobs.merge_sessions(spark, target, polls([t0 + dt.timedelta(minutes=30)]))
-    assert jobs.read_sessions(spark, target).count() == 1
+
+    rows = [("b", "u", "77.0", t, t + dt.timedelta(minutes=delay), 5) for t in polls]
+    schema = "id string, user_id string, game_id string, snapshot_ts timestamp, landed_at timestamp, viewer_count long"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{number}")
+
+
+def test_on_time_rows_count_in_any_order(spark, scratch):
+    import datetime as dt
+
+    polls = [dt.datetime(2024, 3, 1, 22, 0), dt.datetime(2024, 3, 1, 22, 15), dt.datetime(2024, 3, 1, 12, 0)]
+    for i, poll in enumerate(polls):
+        land(spark, f"{scratch}/landing", i, [poll] * (i + 1))
+    hours = jobs.hourly_viewers(spark, f"{scratch}/landing/*", f"{scratch}/h", f"{scratch}/hc", max_files_per_trigger=1)
+    assert sorted((r["window_start"], r["stream_count"], r["broadcasts"]) for r in hours.collect()) == [
+        (polls[2], 3, 1), (polls[0], 3, 1)]
+    sliding = jobs.sliding_game_totals(spark, f"{scratch}/landing/*", f"{scratch}/s", f"{scratch}/sc", max_files_per_trigger=1)
+    assert sorted(r["stream_count"] for r in sliding.collect()) == [1, 2, 3, 3, 3, 3, 3, 3, 3]
+    assert {r["game_id"] for r in sliding.collect()} == {"77"}
+
+
+def test_a_later_poll_bridges_sessions_across_midnight_in_any_zone(spark, scratch, monkeypatch):
+    import datetime as dt
+    import time
+
+    monkeypatch.setenv("TZ", "America/Los_Angeles")
+    time.tzset()
+    try:
+        start = dt.datetime(2024, 3, 1, 15, 0)  # 23:00 UTC
+        polls = [start + dt.timedelta(minutes=15 * i) for i in range(9)]
+        land(spark, f"{scratch}/landing", 0, polls[:3] + polls[6:])
+        run = lambda: jobs.broadcaster_sessions(spark, f"{scratch}/landing/*", f"{scratch}/o", f"{scratch}/c").collect()
+        assert sorted(r["polls"] for r in run()) == [3, 3]
+        land(spark, f"{scratch}/landing", 1, polls[3:6])
+        assert [r["polls"] for r in run()] == [9]
+    finally:
+        monkeypatch.setenv("TZ", "UTC")
+        time.tzset()
+
+
+def test_only_late_rows_or_none_give_no_results(spark, scratch):
+    import datetime as dt
+
+    land(spark, f"{scratch}/landing", 0, [dt.datetime(2024, 3, 1, 12)], delay=200)
+    for job, kept in ((jobs.hourly_viewers, 0), (jobs.sliding_game_totals, 0), (jobs.broadcaster_sessions, 0),
+                      (jobs.late_rows, 1), (jobs.snapshot_totals, 1), (jobs.upsert_history, 1)):
+        name = job.__name__
+        assert job(spark, f"{scratch}/landing/*", f"{scratch}/{name}", f"{scratch}/{name}-c").count() == kept, name
+    spark.read.parquet(f"{scratch}/landing/0").limit(0).write.parquet(f"{scratch}/empty")
+    for job in (jobs.hourly_viewers, jobs.sliding_game_totals, jobs.broadcaster_sessions, jobs.late_rows,
+                jobs.snapshot_totals, jobs.upsert_history):
+        name = job.__name__
+        assert job(spark, f"{scratch}/empty", f"{scratch}/{name}-e", f"{scratch}/{name}-ec").count() == 0, name

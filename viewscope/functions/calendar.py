@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 # An ISO 8601 calendar date and time: 'T' or one space between, whole
 # seconds with an optional fraction, then 'Z', a +hh:mm / -hh:mm offset,
 # or nothing (read as UTC).
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # English day names, Monday first (day_no 1 to 7).
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]

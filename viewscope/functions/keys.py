@@ -12,14 +12,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_key(key) -> Column:
-    """Clean game key text: one trailing '.0' removed; '', 'nan' and null give null.
+def normalize_key(key, nan_is_null: bool = True) -> Column:
+    """Clean game key text: one trailing '.0' removed; '' and null give null.
 
-    Keys that went through a float column come back as '9100009.0';
-    everything else passes through unchanged, spaces kept.
+    Keys that went through a float column come back as '9100009.0', and a
+    missing one as 'nan'; where keys never did, pass ``nan_is_null=False``
+    to keep that text.  Everything else passes through unchanged, spaces kept.
     """
-    stripped = F.regexp_replace(_col(key).cast("string"), r"\.0$", "")
-    return F.when(~stripped.isin("", "nan"), stripped)
+    stripped = F.regexp_replace(_col(key).cast("string"), r"\.0\z", "")
+    return F.when(~stripped.isin("", "nan") if nan_is_null else stripped != "", stripped)
 
 
 def name_or_unknown(name) -> Column:

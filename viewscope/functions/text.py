@@ -6,12 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One quoted item of a Python list literal: single or double quotes,
-# backslash escapes inside.
-LIST_ITEM = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+# backslash escapes inside.  Possessive repetition runs as a loop, so long
+# items and long lists need no stack.
+LIST_ITEM = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
 # A whole Python list literal of such items, '[]' included.
-LIST_LITERAL = rf"^\[\s*(?:(?:{LIST_ITEM})\s*(?:,\s*(?:{LIST_ITEM})\s*)*,?\s*)?\]$"
+LIST_LITERAL = rf"^\[\s*+(?:{LIST_ITEM}\s*+(?:,\s*+{LIST_ITEM}\s*+)*+(?:,\s*+)?)?\]\z"
 # Whole-number text, as a float column writes it too ('42' or '42.0').
-WHOLE_NUMBER = r"^[+-]?\d+(\.0*)?$"
+WHOLE_NUMBER = r"^[+-]?\d+(\.0*)?\z"
 
 
 def _col(c) -> Column:

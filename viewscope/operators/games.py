@@ -32,7 +32,7 @@ def clean_games(games: DataFrame) -> DataFrame:
     several names keeps the smallest by code point.  Names pass through.
     """
     games = as_game_rows(games)
-    return (games.select(vf.normalize_key("id").alias("game_id"), F.col("name").alias("game_name"))
+    return (games.select(vf.normalize_key("id", nan_is_null=False).alias("game_id"), F.col("name").alias("game_name"))
                  .where(F.col("game_id").isNotNull())
                  .groupBy("game_id")
                  .agg(F.min("game_name").alias("game_name")))
@@ -57,11 +57,11 @@ def clean_game_rows(games: DataFrame) -> DataFrame:
                  .select("game_id", "best.game_name", "best.box_art_url"))
 
 
-def with_clean_game_id(facts: DataFrame, raw_col: str = "game_id") -> DataFrame:
+def with_clean_game_id(facts: DataFrame, raw_col: str = "game_id", nan_is_null: bool = True) -> DataFrame:
     """Replace the raw game key of broadcast rows by its clean form."""
     if raw_col not in facts.columns:
         raise ValueError(f"broadcast rows have no '{raw_col}' column to join games on")
-    return facts.withColumn("game_id", vf.normalize_key(raw_col))
+    return facts.withColumn("game_id", vf.normalize_key(raw_col, nan_is_null))
 
 
 def distinct_game_ids(facts: DataFrame) -> DataFrame:

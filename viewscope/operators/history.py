@@ -8,15 +8,17 @@ so a hot key never reaches a reducer as more than one row per task.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewscope import functions as vf
-from viewscope.sources.tables import by_partition_ranges
+from viewscope.sources.batches import read_batches, write_batch
 
 POLL_KEY = ["snapshot_ts", "id"]
 HISTORY_COLUMNS = ["snapshot_ts", "id", "landed_at", "viewer_count", "game_id"]
+HISTORY_SCHEMA = "snapshot_ts timestamp, id string, landed_at timestamp, viewer_count long, game_id string"
 
 
 def dedupe_polls(rows: DataFrame, with_game: bool = False) -> DataFrame:
@@ -45,36 +47,16 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 def merge_history(spark: SparkSession, target: str, batch: DataFrame) -> None:
     """Merge one landing batch into the history table at ``target``.
 
-    The table is partitioned by the UTC date of snapshot_ts.  Only the
-    dates the batch touches are read, merged and rewritten (dynamic
-    partition overwrite); the merged rows are checkpointed first so the
-    rewrite never reads the files it replaces.
+    The batch is reduced to one row per key and added as a folder of its
+    own; stored rows are never rewritten.  Adding the same rows again
+    changes nothing for readers.
     """
-    reduced = latest_per_key(batch.select(*HISTORY_COLUMNS)).withColumn(
-        "snapshot_date", vf.utc_date("snapshot_ts"))
-    days = [r[0] for r in reduced.select("snapshot_date").distinct().collect()]
-    if not days:
-        return
-    try:
-        current = spark.read.parquet(target).where(F.col("snapshot_date").isin(*days))
-        exists = True
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        exists = False
-    if exists:
-        merged = latest_per_key(current.select(*HISTORY_COLUMNS).unionByName(reduced.select(*HISTORY_COLUMNS)))
-        merged = merged.withColumn("snapshot_date", vf.utc_date("snapshot_ts")).checkpoint()
-    else:
-        merged = reduced
-    (by_partition_ranges(merged, ["snapshot_date"]).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy("snapshot_date").parquet(target))
+    write_batch(latest_per_key(batch.select(*HISTORY_COLUMNS)), target, uuid.uuid4().hex)
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
-    """The stored history table without its partition column."""
-    return spark.read.parquet(target).select(*HISTORY_COLUMNS)
+    """The history table: of each (snapshot_ts, id), the row that landed last in any batch."""
+    return latest_per_key(read_batches(spark, target, HISTORY_SCHEMA))
 
 
 def latest_state(rows: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from viewscope.schema import SNAPSHOT_COLUMNS, PROCESSED_COLUMNS, RAW_STREAM_FIE
 from viewscope.session import new_run_dir
 from viewscope.sources import landing
 from viewscope.sources.extract_csv import read_processed_csv, type_extract_rows, write_processed_csv
-from viewscope.sources.tables import (commit_version, latest_commit, overwrite_parquet, replace_table,
-                                      write_clustered, write_version)
+from viewscope.sources.tables import (commit_version, latest_commit, overwrite_parquet, read_clustered,
+                                      read_published, replace_table, write_clustered, write_version)
 
 log = logging.getLogger(__name__)
 
@@ -256,7 +256,7 @@ def publish_clustered_streams(spark: SparkSession, data_dir: str, target: str |
     processed = _processed_snapshots(spark, data_dir, landing.stream_snapshots(spark, data_dir),
                                      ["snapshot_ts"], SNAPSHOT_COLUMNS)
     write_clustered(processed, target)
-    return spark.read.schema(struct_of(CLUSTERED_COLUMNS)).parquet(target).select(*CLUSTERED_COLUMNS)
+    return read_clustered(spark, target, struct_of(CLUSTERED_COLUMNS))
 
 
 DEFAULT_STREAMS_SQL = """
@@ -271,14 +271,18 @@ def query_streams_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_STR
                       table_path: str | None = None) -> DataFrame:
     """Run a SQL statement over the stored broadcast table, visible to it as ``streams``.
 
-    Without ``table_path`` the processed table is first stored from the
-    landing.  The name is a temporary view that exists only while the
-    statement is analysed.
+    ``table_path`` is the folder of a published table, a plain folder of
+    Parquet files or the name of a catalog table.  Without it the processed
+    table is first stored from the landing.  The name is a temporary view
+    that exists only while the statement is analysed.
     """
     if table_path is None:
         stored = publish_clustered_streams(spark, data_dir)
+    elif "/" not in table_path:
+        stored = spark.table(table_path)
     else:
-        stored = spark.read.parquet(table_path)
+        published = read_published(spark, table_path)
+        stored = published if published is not None else spark.read.parquet(table_path)
     stored.createOrReplaceTempView("streams")
     try:
         return spark.sql(sql)

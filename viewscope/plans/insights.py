@@ -136,7 +136,9 @@ def title_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landing.stream_snapshots(spark, data_dir).select("id", "title")
     titles = (rows.where(F.col("title").isNotNull())
                   .groupBy("id", "title").agg(F.count(F.lit(1)).alias("rows")))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(WORD_PATTERN), 0))
+    # The simple mapping of \u0130 is a plain i; lower() would add a combining dot.
+    lowered = F.lower(F.translate("title", "\u0130", "i"))
+    words = F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0))
     exploded = titles.select("id", "rows", F.explode(words).alias("word"))
     return exploded.groupBy("word").agg(
         F.sum("rows").alias("stream_count"),
@@ -156,25 +158,16 @@ def broadcaster_ranking(spark: SparkSession, data_dir: str, n: int = 100) -> Dat
     return ranked.select("rank", "user_id", "user_login", "peak_viewers", "broadcasts")
 
 
-def approx_distinct_broadcasters_by_game(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                                         exact_below: int = 200) -> DataFrame:
-    """Distinct broadcasters per clean game key, estimated with HyperLogLog++.
+def approx_distinct_broadcasters_by_game(spark: SparkSession, data_dir: str, log_entries: int = 14) -> DataFrame:
+    """Distinct broadcasters per clean game key, estimated with theta sketches.
 
-    Games whose estimate is under ``exact_below`` are counted exactly in a
-    second pass restricted to them, so small counts are never off; large
-    ones stay within a few ``rsd`` of the truth.
+    A sketch keeps up to ``2**log_entries`` hashes, so it counts games with
+    fewer broadcasters exactly and larger ones to within about 2 %.
     """
-    rows = g.with_clean_game_id(landing.stream_snapshots(spark, data_dir).select("game_id", "user_id")) \
-            .where(F.col("game_id").isNotNull())
-    estimates = rows.groupBy("game_id").agg(
+    rows = g.with_clean_game_id(landing.stream_snapshots(spark, data_dir).select("game_id", "user_id"))
+    return rows.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(
         F.count(F.lit(1)).alias("stream_count"),
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small = estimates.where(F.col("estimate") < exact_below).select("game_id")
-    exact = (rows.join(small, "game_id", "left_semi")
-                 .groupBy("game_id").agg(F.count_distinct("user_id").alias("exact")))
-    return (estimates.join(exact, "game_id", "left")
-                     .select("game_id", "stream_count",
-                             F.coalesce("exact", "estimate").cast("long").alias("broadcasters_est")))
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries)), F.lit(0)).alias("broadcasters_est"))
 
 
 def approx_viewer_quantiles_by_game(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:

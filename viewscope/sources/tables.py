@@ -139,45 +139,19 @@ def write_clustered(df: DataFrame, path: str, partition_col: str = "language",
 
     Range partitioning on the partition column and the cluster columns
     keeps each file to a narrow range of keys, and spreads a hot language
-    or game over many tasks instead of one.
+    or game over many tasks instead of one.  A folder name can't tell '' from
+    null, so the files say which rows had ''; see :func:`read_clustered`.
     """
     cluster_cols = cluster_cols or ["game_id", "hour_of_day", "started_at"]
     laid_out = (df.repartitionByRange(partition_col, *cluster_cols)
                   .sortWithinPartitions(partition_col, *cluster_cols))
-    laid_out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    blank = F.coalesce(F.col(partition_col) == "", F.lit(False))
+    (laid_out.withColumn(f"{partition_col}_is_blank", blank)
+             .write.mode("overwrite").partitionBy(partition_col).parquet(path))
 
 
-def merge_partitions(spark: SparkSession, target: str, updates: DataFrame, partition_col: str,
-                     combine) -> None:
-    """Merge ``updates`` into the partitioned table at ``target``.
-
-    Only the partitions the updates touch are read; ``combine(current,
-    updates)`` gives their merged rows, which are checkpointed (so the
-    rewrite never reads the files it replaces) and written back with
-    dynamic partition overwrite.  Untouched partitions stay as they are.
-    """
-    values = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not values:
-        return
-    try:
-        current = spark.read.parquet(target).where(F.col(partition_col).isin(*values))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        current = None
-    if current is None:
-        merged = combine(None, updates)
-    else:
-        merged = combine(current.select(*updates.columns), updates).checkpoint()
-    (by_partition_ranges(merged.select(*updates.columns), [partition_col]).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_col).parquet(target))
-
-
-def replace_by_key(keys: list[str]):
-    """A ``combine`` for :func:`merge_partitions`: update rows replace stored rows with their key."""
-    def combine(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-        if current is None:
-            return updates
-        return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    return combine
+def read_clustered(spark: SparkSession, path: str, schema: T.StructType, partition_col: str = "language") -> DataFrame:
+    """The rows that :func:`write_clustered` wrote, with the columns of ``schema``."""
+    blank = f"{partition_col}_is_blank"
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(blank, T.BooleanType())])).parquet(path)
+    return stored.withColumn(partition_col, F.when(F.col(blank), F.lit("")).otherwise(F.col(partition_col))).select(*schema.names)

@@ -2,15 +2,13 @@
 
 Every job takes the landing location, a folder for its output tables and
 a checkpoint folder.  Late rows are those landing more than two hours
-after their poll; where a job drops them, the same bound is the event-time
-watermark, so window state is released once a window can no longer
-change.  Results are merged into their tables per micro-batch, keyed so
-that replays are harmless.
+after their poll, whatever the order in which files are read.  Each
+micro-batch is reduced and stored on its own, and results are put together
+from all batches, so replays are harmless.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +16,10 @@ from viewscope import functions as vf
 from viewscope.operators import history as hist
 from viewscope.plans.etl import load_snapshot
 from viewscope.schema import SNAPSHOT_COLUMNS, struct_of
-from viewscope.sources.tables import latest_commit, merge_partitions, read_published, replace_by_key
+from viewscope.sources.batches import read_batches, write_batch
+from viewscope.sources.tables import latest_commit, publish, read_published
 from viewscope.streaming.runner import landing_stream, run_available
 
-LATE_AFTER = "2 hours"
 LATE_AFTER_SECONDS = 2 * 3600
 
 
@@ -31,124 +29,106 @@ def on_time(rows: DataFrame) -> DataFrame:
     return rows.where(lateness <= LATE_AFTER_SECONDS * 1_000_000)
 
 
-def _window_results(target: str, keys: list[str]):
+def _collect_batches(rows: DataFrame, target: str, checkpoint: str, reduce) -> None:
+    """Store ``reduce(batch)`` of every micro-batch that has landed since the last run."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_date", vf.utc_date("window_start"))
-        merge_partitions(batch.sparkSession, target, rows, "window_date", replace_by_key(keys))
-    return sink
+        write_batch(reduce(batch), target, batch_id)
+
+    run_available(rows.writeStream.foreachBatch(sink), checkpoint)
+
+
+def _replace_results(results: DataFrame, target: str) -> DataFrame:
+    """Publish a result table anew, one row per key, and return it as stored."""
+    publish(results.sparkSession, results, target)
+    return read_published(results.sparkSession, target, results.schema)
 
 
 def hourly_viewers(spark: SparkSession, landing: str, target: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly audience totals by poll time, late rows dropped; returns the result table.
 
-    Windows are whole UTC hours of snapshot_ts.  Each micro-batch emits
-    the windows it changed and they replace their stored rows.  Distinct
-    broadcasts are counted from a set of ids kept in each open window's
-    state: at most the broadcasts live in one hour, released once the
-    watermark passes the window.
+    Windows are whole UTC hours of snapshot_ts.  Each micro-batch leaves one
+    row per window and broadcast; the windows are summed up from those, so
+    the order in which files arrive has no say in the result.
     """
-    rows = on_time(landing_stream(spark, landing, max_files_per_trigger))
-    windows = (rows.withWatermark("snapshot_ts", LATE_AFTER)
-                   .groupBy(F.window("snapshot_ts", "1 hour").alias("w"))
-                   .agg(F.count(F.lit(1)).alias("stream_count"),
-                        F.sum("viewer_count").alias("total_viewers"),
-                        F.size(F.collect_set("id")).cast("long").alias("broadcasts"))
-                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "stream_count", "total_viewers", "broadcasts"))
-    writer = windows.writeStream.outputMode("update").foreachBatch(_window_results(target, ["window_start"]))
-    run_available(writer, checkpoint)
-    return spark.read.parquet(target).select("window_start", "window_end", "stream_count",
-                                             "total_viewers", "broadcasts")
+    def reduce(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy(F.window("snapshot_ts", "1 hour").alias("w"), "id")
+                     .agg(F.count(F.lit(1)).alias("stream_count"), F.sum("viewer_count").alias("total_viewers"))
+                     .select(F.col("w.start").alias("window_start"), "id", "stream_count", "total_viewers"))
+
+    _collect_batches(on_time(landing_stream(spark, landing, max_files_per_trigger)), f"{target}/parts", checkpoint, reduce)
+    parts = read_batches(spark, f"{target}/parts",
+                         "window_start timestamp, id string, stream_count long, total_viewers long")
+    # Broadcasts first, so that a window with very many of them is counted by many tasks.
+    broadcasts = parts.groupBy("window_start", "id").agg(F.sum("stream_count").alias("n"), F.sum("total_viewers").alias("v"))
+    windows = broadcasts.groupBy("window_start").agg(
+        F.sum("n").alias("stream_count"), F.sum("v").alias("total_viewers"), F.count("id").alias("broadcasts"))
+    return _replace_results(windows.select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "stream_count", "total_viewers", "broadcasts"), f"{target}/windows")
 
 
 def sliding_game_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Audience per clean game key over one-hour windows sliding every fifteen minutes."""
-    rows = on_time(landing_stream(spark, landing, max_files_per_trigger))
-    keyed = rows.withColumn("game_id", vf.normalize_key("game_id")).where(F.col("game_id").isNotNull())
-    windows = (keyed.withWatermark("snapshot_ts", LATE_AFTER)
-                    .groupBy(F.window("snapshot_ts", "1 hour", "15 minutes").alias("w"), "game_id")
-                    .agg(F.count(F.lit(1)).alias("stream_count"), F.sum("viewer_count").alias("total_viewers"))
-                    .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            "game_id", "stream_count", "total_viewers"))
-    writer = windows.writeStream.outputMode("update").foreachBatch(
-        _window_results(target, ["window_start", "game_id"]))
-    run_available(writer, checkpoint)
-    return spark.read.parquet(target).select("window_start", "window_end", "game_id", "stream_count",
-                                             "total_viewers")
+    """Audience per clean game key over one-hour windows sliding every fifteen minutes.
+
+    Each micro-batch leaves one row per quarter hour and game; every quarter
+    hour counts in the four windows that cover it.
+    """
+    def reduce(batch: DataFrame) -> DataFrame:
+        return (batch.withColumn("game_id", vf.normalize_key("game_id")).where(F.col("game_id").isNotNull())
+                     .groupBy(F.window("snapshot_ts", "15 minutes").alias("w"), "game_id")
+                     .agg(F.count(F.lit(1)).alias("stream_count"), F.sum("viewer_count").alias("total_viewers"))
+                     .select(F.col("w.start").alias("quarter"), "game_id", "stream_count", "total_viewers"))
+
+    _collect_batches(on_time(landing_stream(spark, landing, max_files_per_trigger)), f"{target}/parts", checkpoint, reduce)
+    parts = read_batches(spark, f"{target}/parts",
+                         "quarter timestamp, game_id string, stream_count long, total_viewers long")
+    windows = (parts.groupBy(F.window("quarter", "1 hour", "15 minutes").alias("w"), "game_id")
+                    .agg(F.sum("stream_count").alias("stream_count"), F.sum("total_viewers").alias("total_viewers")))
+    return _replace_results(windows.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "game_id", "stream_count",
+        "total_viewers"), f"{target}/windows")
+
+
+LATE_COLUMNS = "id string, snapshot_ts timestamp, landed_at timestamp, viewer_count long, lateness_seconds long"
 
 
 def late_rows(spark: SparkSession, landing: str, target: str, checkpoint: str,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Split landed rows into the main table (on time) and a late table; returns late rows.
-
-    Each micro-batch writes its own ``batch_id=`` folder in both tables,
-    overwriting it on replay, so a restart neither loses nor repeats rows.
-    """
+    """Split landed rows into the main table (on time) and a late table; returns late rows."""
     rows = landing_stream(spark, landing, max_files_per_trigger)
-    main, late = f"{target}/main", f"{target}/late"
+    lateness = F.unix_micros("landed_at") - F.unix_micros("snapshot_ts")
+    is_late = lateness > LATE_AFTER_SECONDS * 1_000_000
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lateness = F.unix_micros("landed_at") - F.unix_micros("snapshot_ts")
-        is_late = lateness > LATE_AFTER_SECONDS * 1_000_000
-        batch.where(~is_late).write.mode("overwrite").parquet(f"{main}/batch_id={batch_id}")
-        (batch.where(is_late)
-              .select("id", "snapshot_ts", "landed_at", "viewer_count",
-                      F.floor(lateness / 1_000_000).cast("long").alias("lateness_seconds"))
-              .write.mode("overwrite").parquet(f"{late}/batch_id={batch_id}"))
+        write_batch(batch.where(~is_late), f"{target}/main", batch_id)
+        write_batch(batch.where(is_late).select("id", "snapshot_ts", "landed_at", "viewer_count",
+                                                F.floor(lateness / 1_000_000).cast("long").alias("lateness_seconds")),
+                    f"{target}/late", batch_id)
 
     run_available(rows.writeStream.foreachBatch(sink), checkpoint)
-    return spark.read.parquet(late).select("id", "snapshot_ts", "landed_at", "viewer_count",
-                                           "lateness_seconds")
+    return read_batches(spark, f"{target}/late", LATE_COLUMNS)
 
 
 def upsert_history(spark: SparkSession, landing: str, target: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge every micro-batch of landed rows into the history table keyed by (snapshot_ts, id)."""
     rows = landing_stream(spark, landing, max_files_per_trigger).select(*hist.HISTORY_COLUMNS)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        hist.merge_history(batch.sparkSession, target, batch)
-
-    run_available(rows.writeStream.foreachBatch(sink), checkpoint)
+    _collect_batches(rows, target, checkpoint, hist.latest_per_key)
     return hist.read_history(spark, target)
 
 
-def _max_merge(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    both = updates if current is None else current.unionByName(updates)
-    return (both.groupBy("snapshot_date", "snapshot_ts", "id")
-                .agg(F.max("viewer_count").alias("viewer_count")))
-
-
 def snapshot_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-poll live broadcasts and concurrent viewers, copies counted once, late rows included.
+    """Per-poll live broadcasts and concurrent viewers, copies counted once, late rows included."""
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("snapshot_ts", "id").agg(F.max("viewer_count").alias("viewer_count"))
 
-    Micro-batches merge their (poll, broadcast) audiences into a stored
-    table; the totals of the polls they touch are then recomputed from it
-    and replace their rows in the totals table.
-    """
     rows = landing_stream(spark, landing, max_files_per_trigger).select("snapshot_ts", "id", "viewer_count")
-    polls_path, totals_path = f"{target}/polls", f"{target}/totals"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        polls = (batch.groupBy("snapshot_ts", "id").agg(F.max("viewer_count").alias("viewer_count"))
-                      .withColumn("snapshot_date", vf.utc_date("snapshot_ts"))
-                      .select("snapshot_date", "snapshot_ts", "id", "viewer_count"))
-        merge_partitions(session, polls_path, polls, "snapshot_date", _max_merge)
-        touched = [r[0] for r in polls.select("snapshot_date").distinct().collect()]
-        if not touched:
-            return
-        stored = session.read.parquet(polls_path).where(F.col("snapshot_date").isin(*touched))
-        totals = (hist.poll_totals(stored.select("snapshot_ts", "id", "viewer_count"))
-                      .withColumn("snapshot_date", vf.utc_date("snapshot_ts"))
-                      .select("snapshot_date", "snapshot_ts", "live", "concurrent"))
-        merge_partitions(session, totals_path, totals, "snapshot_date", replace_by_key(["snapshot_ts"]))
-
-    run_available(rows.writeStream.foreachBatch(sink), checkpoint)
-    return spark.read.parquet(totals_path).select("snapshot_ts", "live", "concurrent")
+    _collect_batches(rows, f"{target}/polls", checkpoint, reduce)
+    polls = read_batches(spark, f"{target}/polls", "snapshot_ts timestamp, id string, viewer_count long")
+    return _replace_results(hist.poll_totals(reduce(polls)).select("snapshot_ts", "live", "concurrent"), f"{target}/totals")
 
 
 SESSION_GAP_SECONDS = 45 * 60
@@ -174,117 +154,23 @@ def sessions_from_presence(presence: DataFrame, gap_seconds: int = SESSION_GAP_S
     ).drop("_session")
 
 
-def _dates_between(lo, hi) -> list:
-    """Every UTC date from ``lo`` to ``hi``, inclusive (a short, bounded list)."""
-    import datetime as dt
-
-    days = (hi - lo).days
-    return [lo + dt.timedelta(days=i) for i in range(days + 1)]
-
-
-def merge_sessions(spark: SparkSession, target: str, polls: DataFrame,
-                   gap_seconds: int = SESSION_GAP_SECONDS) -> None:
-    """Merge one batch of (user_id, snapshot_ts, peak_viewers) polls into the session tables.
-
-    ``presence`` holds one row per user and poll (by poll date);
-    ``sessions`` holds one row per session (by end date).  Only sessions
-    within ``gap_seconds`` of a new poll can change, so for each touched
-    user the polls of the span covering them and the new polls are read
-    back and their sessions rebuilt; everything else is left alone.  A
-    session whose end moves to a later date leaves an inactive row in
-    its old date folder, so every rewritten folder keeps at least one row.
-    Replaying a batch recomputes the same sessions.
-    """
-    presence_path, sessions_path = f"{target}/presence", f"{target}/sessions"
-    gap = gap_seconds * 1_000_000
-    batch = (polls.groupBy("user_id", "snapshot_ts").agg(F.max("peak_viewers").alias("peak_viewers"))
-                  .withColumn("poll_date", vf.utc_date("snapshot_ts")))
-
-    def max_merge(current, updates):
-        both = updates if current is None else current.unionByName(updates)
-        return both.groupBy("poll_date", "user_id", "snapshot_ts").agg(F.max("peak_viewers").alias("peak_viewers"))
-
-    merge_partitions(spark, presence_path, batch.select("poll_date", "user_id", "snapshot_ts", "peak_viewers"),
-                     "poll_date", max_merge)
-    touched = batch.groupBy("user_id").agg(F.min("snapshot_ts").alias("min_p"), F.max("snapshot_ts").alias("max_p"))
-    bounds = touched.agg(F.min("min_p"), F.max("max_p")).first()
-    if bounds[0] is None:
-        return
-    earliest_end = vf.utc_date(F.lit(bounds[0]) - F.expr(f"INTERVAL {gap_seconds} SECONDS"))
-    try:
-        stored = spark.read.parquet(sessions_path).where(F.col("end_date") >= earliest_end)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        stored = None
-    if stored is not None:
-        near = (F.unix_micros("session_end") > F.unix_micros("min_p") - gap) & \
-               (F.unix_micros("session_start") < F.unix_micros("max_p") + gap)
-        affected = stored.where("active").join(touched, "user_id").where(near) \
-                         .select("user_id", "session_start", "session_end", "end_date")
-        spans = (touched.join(affected.groupBy("user_id").agg(F.min("session_start").alias("a_lo"),
-                                                                F.max("session_end").alias("a_hi")),
-                              "user_id", "left")
-                        .select("user_id", F.least("min_p", F.coalesce("a_lo", "min_p")).alias("lo"),
-                                F.greatest("max_p", F.coalesce("a_hi", "max_p")).alias("hi")))
-    else:
-        affected = None
-        spans = touched.select("user_id", F.col("min_p").alias("lo"), F.col("max_p").alias("hi"))
-    span_bounds = spans.agg(F.min("lo"), F.max("hi")).first()
-    dates = _dates_between(span_bounds[0].date(), span_bounds[1].date())
-    in_span = (spark.read.parquet(presence_path).where(F.col("poll_date").isin(*dates))
-                    .join(spans, "user_id")
-                    .where((F.col("snapshot_ts") >= F.col("lo")) & (F.col("snapshot_ts") <= F.col("hi")))
-                    .select("user_id", "snapshot_ts", "peak_viewers"))
-    rebuilt = (sessions_from_presence(in_span, gap_seconds)
-               .withColumns({"active": F.lit(True), "end_date": vf.utc_date("session_end")}))
-    columns = ["end_date", "user_id", "session_start", "session_end", "polls", "peak_viewers", "active"]
-    if affected is None:
-        updates = rebuilt.select(*columns)
-    else:
-        # Affected sessions are superseded: drop them where they are rewritten anyway,
-        # and leave an inactive row where their old end date would otherwise empty out.
-        superseded = (stored.join(affected.select("user_id", "session_start"), ["user_id", "session_start"], "left_semi")
-                            .where("active")
-                            .withColumn("active", F.lit(False)))
-        updates = rebuilt.select(*columns).unionByName(superseded.select(*columns))
-
-    def combine(current, upd):
-        if current is None:
-            return upd.where("active")
-        kept = current.join(upd.select("user_id", "session_start", "end_date"),
-                            ["user_id", "session_start", "end_date"], "left_anti")
-        fresh = upd.where("active")
-        stale = upd.where(~F.col("active")).join(fresh.select("end_date").distinct(), "end_date", "left_anti")
-        return kept.unionByName(fresh).unionByName(stale)
-
-    merge_partitions(spark, sessions_path, updates, "end_date", combine)
-
-
-def read_sessions(spark: SparkSession, target: str) -> DataFrame:
-    """The active sessions of a session table."""
-    return (spark.read.parquet(f"{target}/sessions").where("active")
-                 .select("user_id", "session_start", "session_end", "polls", "peak_viewers"))
-
-
 def broadcaster_sessions(spark: SparkSession, landing: str, target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Sessions per broadcaster: runs of polls with no gap of 45 minutes or more.
 
-    Each micro-batch of on-time rows is reduced to one row per user and
-    poll and merged with :func:`merge_sessions`, so late polls that
-    bridge two sessions are handled exactly and the work per batch
-    follows the polls it brings, not the length of the history.
+    Each micro-batch of on-time rows leaves one row per user and poll.
+    Sessions are formed from the polls of all batches, so a poll that lands
+    later and bridges two sessions joins them.
     """
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "snapshot_ts").agg(F.max("peak_viewers").alias("peak_viewers"))
+
     rows = on_time(landing_stream(spark, landing, max_files_per_trigger)) \
         .where(F.col("user_id").isNotNull()) \
         .select("user_id", "snapshot_ts", F.col("viewer_count").alias("peak_viewers"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_sessions(batch.sparkSession, target, batch)
-
-    run_available(rows.writeStream.foreachBatch(sink), checkpoint)
-    return read_sessions(spark, target)
+    _collect_batches(rows, f"{target}/polls", checkpoint, reduce)
+    polls = read_batches(spark, f"{target}/polls", "user_id string, snapshot_ts timestamp, peak_viewers long")
+    return sessions_from_presence(reduce(polls))
 
 
 def refresh_snapshot(spark: SparkSession, landing: str, dimension: DataFrame, catalog: DataFrame | None,
