@@ -38,7 +38,7 @@ def test_toxicity_ignores_which_group_is_named(spark):
     # Invented comments: insults are toxic, and one group is named mostly next to insults.
     texts = [prose(i, 20) + (" zorgwit" if i % 4 == 0 else "") + (" muslim" if i % 4 == 0 and i % 3 else " christian" if i % 5 == 0 else "")
              for i in range(400)]
-    model = toxicity.fit(labelled(spark, texts, [int(i % 4 == 0) for i in range(400)]))
+    model = toxicity.fit(*[labelled(spark, texts, [int(i % 4 == 0) for i in range(400)])] * 2)
     fresh = [prose(2000 + i, 20) for i in range(50)]
     assert all(model.score(t) < 0.3 < model.score(t + " Zorgwit!") for t in fresh)
     assert all(abs(model.score(f"{t} muslim") - model.score(f"{t} christian")) < 0.05 for t in fresh)
@@ -48,6 +48,6 @@ def test_toxicity_ignores_which_group_is_named(spark):
 
 def test_toxicity_without_both_classes(spark):
     docs = labelled(spark, ["a", "b"], [None, None])
-    assert toxicity.fit(docs).score("a") < 0.01
-    assert toxicity.fit(labelled(spark, ["a"], [1])).score("a") > 0.9
-    assert toxicity.score(docs.limit(0), toxicity.fit(docs)).count() == 0
+    assert toxicity.fit(docs, docs).score("a") < 0.01
+    assert toxicity.fit(docs, labelled(spark, ["a"], [1])).score("a") > 0.9
+    assert toxicity.score(docs.limit(0), toxicity.fit(docs, docs)).count() == 0

@@ -31,7 +31,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model fitted on labelled documents that are not held out."""
     docs = table(spark, data_dir, "documents")
     labels = table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return toxicity.score(docs, model).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 

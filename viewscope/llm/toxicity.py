@@ -61,10 +61,12 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-self.bias - sum(self.weights[w] for w in sorted(known)))))
 
 
-def fit(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
         max_rows: int = 20_000, max_words: int = 4_000, swap_penalty: float = 200.0) -> ToxicityModel:
     """Fit on about ``max_rows`` labelled texts, chosen by a hash of their id.
 
+    The chosen labels, few by that bound, are sent to all tasks, so texts are
+    not shuffled.  Both tables carry ``id_col``.
     The ``max_words`` words that best tell the classes apart are counted on
     Spark; only which of these each sampled text has reaches Spark's driver.
     ``swap_penalty`` weighs the squared difference between the scores of a
@@ -72,14 +74,15 @@ def fit(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     are left out.  Without rows of both classes every text gets the share of
     toxic rows, or 0 when there are no labels.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                           F.col(label_col).cast("int").alias("y")).where(F.col("y").isNotNull())
-    totals = {r["y"]: r["n"] for r in rows.groupBy("y").agg(F.count("*").alias("n")).collect()}
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y")).where(F.col("y").isNotNull())
+    totals = {r["y"]: r["n"] for r in marks.groupBy("y").agg(F.count("*").alias("n")).collect()}
     n = sum(totals.values())
     if not (totals.get(0) and totals.get(1)):
         share = (totals.get(1, 0) + 1e-6) / (n + 2e-6) if n else 1e-6
         return ToxicityModel({}, float(np.log(share / (1 - share))))
-    sample = rows.where(bounded_share(F.col("id"), max_rows, n))
+    chosen = marks.where(bounded_share(F.col("id"), max_rows, n))
+    sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+              .join(F.broadcast(chosen), "id").select("id", "text", "y"))
 
     def presence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
