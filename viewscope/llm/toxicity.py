@@ -67,6 +67,7 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
 
     The chosen labels, few by that bound, are sent to all tasks, so texts are
     not shuffled.  Both tables carry ``id_col``.
+
     The ``max_words`` words that best tell the classes apart are counted on
     Spark; only which of these each sampled text has reaches Spark's driver.
     ``swap_penalty`` weighs the squared difference between the scores of a
