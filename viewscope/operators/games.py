@@ -160,13 +160,14 @@ def assign_game_names(facts: DataFrame, names: DataFrame, use_row_names: bool |
 def assign_game_names_per_unit(facts: DataFrame, names: DataFrame, unit: str) -> DataFrame:
     """As :func:`assign_game_names`, deciding separately for each value of ``unit``.
 
-    The decision is a small aggregate (one row per unit) joined back,
-    so a unit holding most rows does not end up in one task.
+    The decision is one row per unit, sent to every task, so broadcast rows
+    stay where they are.  With an extract run each quarter of an hour that is
+    about 35,000 rows a year.
     """
     flags = (facts.groupBy(unit)
                   .agg(F.bool_or(F.length("game_name") > 0).alias("_row_names")))
     dim = names.select("game_id", F.col("game_name").alias("_dim_name"))
-    joined = facts.join(flags, unit, "left").join(dim, "game_id", "left")
+    joined = facts.join(F.broadcast(flags), unit, "left").join(dim, "game_id", "left")
     name = F.when(F.coalesce(F.col("_row_names"), F.lit(False)), vf.name_or_unknown("game_name")) \
             .otherwise(F.coalesce(F.col("_dim_name"), F.lit(vf.UNKNOWN_GAME)))
     return joined.withColumn("game_name", name).select(*facts.columns)

@@ -93,21 +93,9 @@ def streamer_growth(rows: DataFrame) -> DataFrame:
 def previous_count(polls: DataFrame) -> DataFrame:
     """Add ``prev_count``: the audience at the same broadcast's previous poll.
 
-    A broadcast can be live for a very long time, so the ordering work is
-    split by (id, UTC day of the poll): the previous poll inside a day
-    comes from a window over that day only, and for a day's first poll
-    from a one-row-per-day summary of the broadcast's earlier days.
+    A broadcast has one row per poll while it is live, so its rows sort quickly.
     """
-    day = polls.withColumn("_day", vf.utc_date("snapshot_ts"))
-    in_day = Window.partitionBy("id", "_day").orderBy("snapshot_ts")
-    with_lag = day.withColumn("_prev", F.lag("viewer_count").over(in_day))
-    last_of_day = (day.groupBy("id", "_day")
-                      .agg(F.max_by("viewer_count", "snapshot_ts").alias("_last"))
-                      .withColumn("_carry", F.lag("_last").over(Window.partitionBy("id").orderBy("_day")))
-                      .select("id", "_day", "_carry"))
-    joined = with_lag.join(last_of_day, ["id", "_day"], "left")
-    return (joined.withColumn("prev_count", F.coalesce("_prev", "_carry"))
-                  .drop("_day", "_prev", "_carry"))
+    return polls.withColumn("prev_count", F.lag("viewer_count").over(Window.partitionBy("id").orderBy("snapshot_ts")))
 
 
 def viewer_spikes(polls: DataFrame, factor: int = 5, floor: int = 10) -> DataFrame:
@@ -171,12 +159,12 @@ def snapshot_churn(rows: DataFrame) -> DataFrame:
     """Between consecutive polls: broadcasts live, appeared, disappeared and stayed.
 
     Presence rows (poll, id) are unioned with the previous poll's ids
-    shifted onto the next poll, then counted in one aggregation; the poll
-    sequence comes from :func:`poll_sequence`.
+    shifted onto the next poll, then counted in one aggregation.  The poll
+    sequence, about 35,000 rows a year, goes to every task.
     """
     present = rows.where(F.col("id").isNotNull()).select("snapshot_ts", "id").distinct()
     sequence = poll_sequence(rows.select("snapshot_ts").distinct())
-    shifted = (present.join(sequence, "snapshot_ts")
+    shifted = (present.join(F.broadcast(sequence), "snapshot_ts")
                       .where(F.col("next_ts").isNotNull())
                       .select(F.col("next_ts").alias("snapshot_ts"), "id",
                               F.lit(False).alias("now"), F.lit(True).alias("before")))

@@ -21,8 +21,8 @@ from viewscope.schema import SNAPSHOT_COLUMNS, PROCESSED_COLUMNS, RAW_STREAM_FIE
 from viewscope.session import new_run_dir
 from viewscope.sources import landing
 from viewscope.sources.extract_csv import read_processed_csv, type_extract_rows, write_processed_csv
-from viewscope.sources.tables import (commit_version, latest_commit, overwrite_parquet, read_clustered,
-                                      read_published, replace_table, write_clustered, write_version)
+from viewscope.sources.tables import (commit_version, latest_commit, open_table, overwrite_parquet,
+                                      read_clustered, replace_table, write_clustered, write_version)
 
 log = logging.getLogger(__name__)
 
@@ -113,11 +113,11 @@ def load_snapshot(spark: SparkSession, pages: DataFrame, dimension: DataFrame, c
 
 
 def snapshot_etl(spark: SparkSession, data_dir: str, snapshot_ts: dt.datetime | None = None,
-                 langs=None, target: str | None = None) -> DataFrame:
+                 langs=None, target: str | None = None, max_pages: int = 5) -> DataFrame:
     """Load one snapshot (default the latest) from landed pages; return its processed rows."""
     target = target or new_run_dir(spark, "streams")
     result = load_snapshot(spark, landing.stream_pages(spark, data_dir), landing.game_dim(spark, data_dir),
-                           landing.game_catalog(spark, data_dir), target, snapshot_ts, langs)
+                           landing.game_catalog(spark, data_dir), target, snapshot_ts, langs, max_pages)
     return result.rows
 
 
@@ -276,13 +276,7 @@ def query_streams_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_STR
     table is first stored from the landing.  The name is a temporary view
     that exists only while the statement is analysed.
     """
-    if table_path is None:
-        stored = publish_clustered_streams(spark, data_dir)
-    elif "/" not in table_path:
-        stored = spark.table(table_path)
-    else:
-        published = read_published(spark, table_path)
-        stored = published if published is not None else spark.read.parquet(table_path)
+    stored = open_table(spark, table_path) if table_path else publish_clustered_streams(spark, data_dir)
     stored.createOrReplaceTempView("streams")
     try:
         return spark.sql(sql)

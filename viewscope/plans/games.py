@@ -13,9 +13,9 @@ from viewscope.operators import game_report as gr
 from viewscope.plans.common import named_broadcasts
 
 
-def game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_stats(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Base audience measures for every named game, before thresholds."""
-    return gr.game_stats(named_broadcasts(spark, data_dir))
+    return gr.game_stats(named_broadcasts(spark, data_dir, table_path=table_path))
 
 
 def qualified_games(spark: SparkSession, data_dir: str, min_streams: int = 5) -> DataFrame:
@@ -23,9 +23,13 @@ def qualified_games(spark: SparkSession, data_dir: str, min_streams: int = 5) ->
     return gr.qualified_games(game_stats(spark, data_dir), min_streams)
 
 
-def top_games_report(spark: SparkSession, data_dir: str, min_streams: int = 5, n: int = 15) -> DataFrame:
-    """The ``n`` games with the highest average audience among qualified games."""
-    return gr.top_games(game_stats(spark, data_dir), min_streams, n)
+def top_games_report(spark: SparkSession, data_dir: str, min_streams: int = 5, n: int = 15,
+                     table_path: str | None = None) -> DataFrame:
+    """The ``n`` games with the highest average audience among qualified games.
+
+    Reads the landing, or the stored table at ``table_path``.
+    """
+    return gr.top_games(game_stats(spark, data_dir, table_path), min_streams, n)
 
 
 def top_games_by_avg(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

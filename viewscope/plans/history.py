@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewscope.operators import history as hist
+from viewscope.operators import timeline as tl
+from viewscope.operators.pages import bound_pages, flatten_pages
 from viewscope.session import new_run_dir
 from viewscope.sources import landing
+from viewscope.sources.extract_csv import type_extract_rows
 from viewscope.sources.tables import overwrite_parquet
 
 
@@ -80,3 +83,25 @@ def broadcast_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated polls with the broadcast's clean game key (see viewer hours)."""
     return hist.dedupe_polls(_snapshots(spark, data_dir, "snapshot_ts", "id", "viewer_count", "game_id"),
                              with_game=True).where(F.col("id").isNotNull())
+
+
+def unify_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """What was live when, from flat polls, API pages and extract CSV together; written to ``target``."""
+    target = target or new_run_dir(spark, "unified_history")
+    extract = type_extract_rows(landing.stream_csv(spark, data_dir)).withColumnRenamed("extracted_at", "snapshot_ts")
+    seen = (tl.sightings(landing.stream_snapshots(spark, data_dir), "flat")
+            .unionByName(tl.sightings(flatten_pages(bound_pages(landing.stream_pages(spark, data_dir))), "pages"))
+            .unionByName(tl.sightings(extract, "csv")))
+    overwrite_parquet(tl.merge_sightings(seen), target)
+    return spark.read.parquet(target).select("snapshot_ts", "id", "user_id", "game_id", "language", "started_at",
+                                             "viewer_count", "copies", "sources")
+
+
+def fill_missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every broadcast's audience poll by poll, estimated where a poll missed it."""
+    return tl.fill_missed_polls(hist.dedupe_polls(_snapshots(spark, data_dir, "snapshot_ts", "id", "viewer_count")))
+
+
+def game_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which game broadcasters turn to next."""
+    return tl.game_moves(_snapshots(spark, data_dir, "user_id", "id", "snapshot_ts", "game_id"))

@@ -8,14 +8,17 @@ from viewscope.operators import hours as h
 from viewscope.plans.common import timed_broadcasts
 
 
-def hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_stats(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Base measures and minimum per UTC start hour present."""
-    return h.hourly_stats(timed_broadcasts(spark, data_dir))
+    return h.hourly_stats(timed_broadcasts(spark, data_dir, table_path))
 
 
-def peak_hours_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly measures with each hour classed peak, off-peak or normal."""
-    return h.hour_bands(hourly_stats(spark, data_dir))
+def peak_hours_report(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Hourly measures with each hour classed peak, off-peak or normal.
+
+    Reads the landing, or the stored table at ``table_path``.
+    """
+    return h.hour_bands(hourly_stats(spark, data_dir, table_path))
 
 
 def hourly_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

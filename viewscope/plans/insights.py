@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -214,3 +216,25 @@ def language_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         "hour_of_day", "language", "stream_count", "total_viewers",
         (F.col("stream_count") / F.sum("stream_count").over(hour)).alias("row_share"),
         F.when(hour_viewers != 0, F.col("total_viewers") / hour_viewers).alias("viewer_share"))
+
+
+def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience by game, language and start hour, with the totals of every subset of the three.
+
+    Rows are first reduced to broadcasts, which the subsets then share.
+    Distinct broadcasts are counted as rows of each subset, not collected.
+    """
+    dims = {"game_name": "by_game", "language": "by_language", "hour_of_day": "by_hour"}
+    rows = named_broadcasts(spark, data_dir, ["language", "started_at", "id"]).withColumn(
+        "hour_of_day", vf.utc_hour(vf.parse_utc("started_at")))
+    broadcasts = rows.groupBy(*dims, "id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("viewer_count").alias("counted"),
+        F.sum("viewer_count").alias("viewers"), F.max("viewer_count").alias("most"))
+    subsets = [[*subset, "id"] for size in range(len(dims) + 1) for subset in combinations(dims, size)]
+    sums = [F.sum("rows").alias("rows"), F.sum("counted").alias("counted"), F.sum("viewers").alias("viewers"), F.max("most").alias("most")]
+    cells = broadcasts.groupingSets(subsets, *dims, "id").agg(
+        *[(F.grouping(c) == 0).alias(flag) for c, flag in dims.items()], *sums)
+    totals = cells.groupBy(*dims.values(), *dims).agg(*sums, F.count("id").alias("broadcasts"))
+    return totals.select(*dims.values(), *dims, F.col("rows").alias("stream_count"), "broadcasts",
+                         F.try_divide("viewers", "counted").alias("avg_viewers"), F.col("viewers").alias("total_viewers"),
+                         F.col("most").alias("max_viewers"))

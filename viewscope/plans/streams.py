@@ -57,6 +57,20 @@ def stream_snapshot_totals(spark: SparkSession, data_dir: str, target: str | Non
     return jobs.snapshot_totals(spark, _snapshots(data_dir), target, checkpoint)
 
 
+def stream_game_concurrency(spark: SparkSession, data_dir: str, target: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Concurrent viewers per poll and game from the streamed landing, corrected by late rows."""
+    target, checkpoint = _folders(spark, "game_concurrency", target, checkpoint)
+    return jobs.game_concurrency(spark, _snapshots(data_dir), target, checkpoint)
+
+
+def stream_language_minutes(spark: SparkSession, data_dir: str, target: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Viewer-minutes per hour and language from the streamed landing, late rows dropped."""
+    target, checkpoint = _folders(spark, "language_minutes", target, checkpoint)
+    return jobs.language_minutes(spark, _snapshots(data_dir), target, checkpoint)
+
+
 def stream_upsert_history(spark: SparkSession, data_dir: str, target: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
     """The broadcast history table, merged from the streamed landing."""

@@ -11,8 +11,8 @@ DAILY_COLUMNS = ["weekday", "is_weekend", "stream_count", "avg_viewers", "total_
                  "max_viewers", "min_viewers"]
 
 
-def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wk.daily_stats(timed_broadcasts(spark, data_dir))
+def _daily(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    return wk.daily_stats(timed_broadcasts(spark, data_dir, table_path))
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +20,12 @@ def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily(spark, data_dir).select(*DAILY_COLUMNS)
 
 
-def weekend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monday to Sunday with day type; days without rows have nulls."""
-    return wk.complete_week(_daily(spark, data_dir))
+def weekend_report(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Monday to Sunday with day type; days without rows have nulls.
+
+    Reads the landing, or the stored table at ``table_path``.
+    """
+    return wk.complete_week(_daily(spark, data_dir, table_path))
 
 
 def day_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,14 @@ def read_published(spark: SparkSession, target: str, schema: T.StructType | None
     return reader.parquet(commit["version_path"])
 
 
+def open_table(spark: SparkSession, table: str) -> DataFrame:
+    """A stored table: the folder of a published one, a folder of Parquet files or a catalog name."""
+    if "/" not in table:
+        return spark.table(table)
+    published = read_published(spark, table)
+    return published if published is not None else spark.read.parquet(table)
+
+
 def publish(spark: SparkSession, df: DataFrame, target: str,
             snapshot_ts: dt.datetime | None = None) -> str:
     """Write a new version and switch readers to it once it is whole."""

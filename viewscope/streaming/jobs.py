@@ -131,6 +131,42 @@ def snapshot_totals(spark: SparkSession, landing: str, target: str, checkpoint:
     return _replace_results(hist.poll_totals(reduce(polls)).select("snapshot_ts", "live", "concurrent"), f"{target}/totals")
 
 
+def game_concurrency(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live broadcasts and concurrent viewers per poll and game, late rows included.
+
+    Games are settled over all copies of a broadcast in a poll, so a late
+    copy can move it from one game to another.
+    """
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("snapshot_ts", "id").agg(F.max("viewer_count").alias("viewer_count"), F.min("game_id").alias("game_id"))
+
+    rows = landing_stream(spark, landing, max_files_per_trigger).select(
+        "snapshot_ts", "id", "viewer_count", vf.normalize_key("game_id").alias("game_id"))
+    _collect_batches(rows, f"{target}/polls", checkpoint, reduce)
+    polls = read_batches(spark, f"{target}/polls", "snapshot_ts timestamp, id string, viewer_count long, game_id string")
+    totals = reduce(polls).where(F.col("game_id").isNotNull()).groupBy("snapshot_ts", "game_id").agg(
+        F.count(F.lit(1)).alias("live"), F.coalesce(F.sum("viewer_count"), F.lit(0)).alias("concurrent"))
+    return _replace_results(totals, f"{target}/totals")
+
+
+MINUTES_PER_POLL = 15
+
+
+def language_minutes(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Viewer-minutes per UTC hour and language, late rows dropped; null is a language of its own."""
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("snapshot_ts", "id").agg(F.max("viewer_count").alias("viewer_count"), F.min("language").alias("language"))
+
+    _collect_batches(on_time(landing_stream(spark, landing, max_files_per_trigger)), f"{target}/polls", checkpoint, reduce)
+    polls = read_batches(spark, f"{target}/polls", "snapshot_ts timestamp, id string, viewer_count long, language string")
+    minutes = reduce(polls).groupBy(F.window("snapshot_ts", "1 hour").alias("w"), "language").agg(
+        (F.coalesce(F.sum("viewer_count"), F.lit(0)) * MINUTES_PER_POLL).alias("viewer_minutes"))
+    return _replace_results(minutes.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                           "language", "viewer_minutes"), f"{target}/windows")
+
+
 SESSION_GAP_SECONDS = 45 * 60
 
 
