@@ -36,9 +36,10 @@ PATTERNS = {
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "card": r"(?<![\p{L}\p{N}])\d{4}(?:\d{9,15}|[ -]\d{4}[ -]\d{4}[ -]\d{4}|[ -]\d{6}[ -]\d{5})(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:(?:{_either(FEMALE_TITLES, MALE_TITLES)})\.? {_name}|(?:{_either(FEMALE_NAMES, MALE_NAMES)}) {_name})(?: {_name})?(?![\p{{L}}\p{{N}}])",
+    "name": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:{_either(FEMALE_TITLES, MALE_TITLES)})\.? {_name}|(?:{_either(FEMALE_NAMES, MALE_NAMES)}) {_name})(?: {_name})?(?![\p{{L}}\p{{N}}])",
 }
-ANY = "|".join(PATTERNS.values())
+# None begins inside a word, so one look back rules out most places in a text for all of them.
+ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 
 
 def kind_of(value: Column) -> Column:
@@ -143,7 +144,7 @@ def replace_personal_data(docs: DataFrame, *, key: str, id_col: str = "doc_id",
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"),
                        F.col(text_col).alias("text"), F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0)).alias("found"))
-    holders = stored(rows.where(F.size("found") > 0).select("id", F.explode(F.array_distinct("found")).alias("value")), "personal-data")
+    holders = stored(rows.select("id", F.explode(F.array_distinct("found")).alias("value")), "personal-data")
     redrawn = stored(redraw_clashes(holders.select("value").distinct(), key), "redrawn")
     others = F.lit(None).cast("map<string,string>")
     if not redrawn.isEmpty():
