@@ -22,3 +22,11 @@ def test_leaks(spark):
     assert found == {(40, 3), (41, 7), (42, 4)}
     assert d.find_leaks(documents(spark, texts).limit(0), benchmark).count() == 0
     assert d.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_copies_of_a_large_benchmark(spark):
+    items = [prose(20_000 + i, 15 + i % 45, "abc") for i in range(3000)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = items[::50] + [prose(i, 100, "abc") for i in range(20)]
+    found = {(r["doc_id"], r["item_id"]) for r in d.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(i, 50 * i) for i in range(60)}

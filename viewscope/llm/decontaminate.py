@@ -44,6 +44,17 @@ def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - free.bit_count()
 
 
+def direction(columns: list[int] | np.ndarray, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Where words point in latent space, as a vector of length 1.
+
+    The length is taken after the projection, so equal words have cosine 1
+    however little of them the space holds.
+    """
+    where, count = np.unique(columns, return_counts=True)
+    vector = (count * rarity[where]) @ basis[where]
+    return vector / max(np.linalg.norm(vector), 1e-12)
+
+
 @dataclass
 class PassageSpace:
     """Benchmark passages in latent space."""
@@ -53,7 +64,7 @@ class PassageSpace:
     column: dict[bytes, int]
     rarity: np.ndarray  # by column; the last is for words that no passage has
     basis: np.ndarray
-    latent: np.ndarray  # one row per passage, divided by the passage's full length
+    latent: np.ndarray  # one row of length 1 per passage
 
     def leaks(self, text: str | None, least_cosine: float, least_overlap: float) -> list[tuple]:
         """``(item, cosine, overlap, start word)`` of each item found, at its best place."""
@@ -73,11 +84,8 @@ class PassageSpace:
         share = (known[end] - known[start]) / np.maximum(total[end] - total[start], 1e-9)
         best: dict[int, tuple] = {}
         for at in start[share >= 0.8 * least_cosine ** 2]:
-            counts = Counter(column[at:at + WINDOW].tolist())
-            apart = counts.pop(unknown, 0) * self.rarity[unknown] ** 2
-            where = np.fromiter(counts, np.int64, len(counts))
-            vector = np.fromiter(counts.values(), float, len(counts)) * self.rarity[where]
-            cosine = self.latent @ (vector @ self.basis[where]) / math.sqrt(vector @ vector + apart + 1e-12)
+            window = column[at:at + WINDOW]
+            cosine = self.latent @ direction(window[window < unknown], self.rarity, self.basis)
             for p in np.flatnonzero(cosine >= least_cosine):
                 passage = self.words[p]
                 region = words[max(0, at - len(passage)):at + WINDOW + len(passage)]
@@ -158,13 +166,9 @@ def passage_space(docs: DataFrame, benchmark: DataFrame, *, text_col: str, item_
         return PassageSpace([], [], {}, np.ones(1), np.zeros((0, 0)), np.zeros((0, 0)))
     seen, n = document_frequency(docs, set(column), text_col)
     rarity = np.array([math.log((n + 2) / (seen.get(w, 0) + 1)) for w in column] + [math.log(n + 2)])
-    rank = min(rank, len(words), len(column))
+    rank = min(max(rank, 8 * math.isqrt(len(words))), len(words), len(column))
     basis = randomised_basis(passages, column, rarity, rank)
-    latent = np.zeros((len(words), rank))
-    for i, x in enumerate(words):
-        where, count = np.unique([column[w] for w in x], return_counts=True)
-        vector = count * rarity[where]
-        latent[i] = vector @ basis[where] / max(np.linalg.norm(vector), 1e-12)
+    latent = np.array([direction([column[w] for w in x], rarity, basis) for x in words])
     return PassageSpace(table["item"].tolist(), words, column, rarity, basis, latent)
 
 
@@ -175,7 +179,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
 
     ``overlap`` is the part of the passage's words that stand in the document
     in the same order.  Benchmark sets are held in memory by every task; long
-    items count as passages of about 64 words.  Null and empty texts and
+    items count as passages of about 64 words.  The latent space has ``rank``
+    directions, and more for benchmarks of over a thousand passages.  Null and empty texts and
     items match nothing.  Repeated document rows each appear, repeated items
     once.  Other columns are not read.
     """
