@@ -30,3 +30,11 @@ def test_copies_of_a_large_benchmark(spark):
     texts = items[::50] + [prose(i, 100, "abc") for i in range(20)]
     found = {(r["doc_id"], r["item_id"]) for r in d.find_leaks(documents(spark, texts), benchmark).collect()}
     assert found == {(i, 50 * i) for i in range(60)}
+
+
+def test_short_items_in_long_documents(spark):
+    items = [prose(9000 + i, 4 + i % 12) for i in range(60)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{prose(i, 301 + i)} {item} {prose(100 + i, 400)}" for i, item in enumerate(items)] + [prose(500, 3000)]
+    found = {(r["doc_id"], r["item_id"], r["start_word"]) for r in d.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(i, i, 301 + i) for i in range(60)}

@@ -2,16 +2,20 @@
 
 Benchmark passages become TF-IDF vectors, with word rarity counted over all
 documents, and a randomised singular value decomposition gives their latent
-space.  Every window of a document is compared with all passages there.
-Passages that come close are checked word by word: their longest common
-subsequence with the text must cover most of them, and the end of the
-passage, which holds a question's answer, must be there too.
+space.  A passage is compared there with windows of its own length, so that
+short ones count as much as long ones.  Passages that come close are checked
+word by word: their longest common subsequence with the text must cover most
+of them, and the end of the passage, which holds a question's answer, must be
+there too.
+
+A text that covers most of a passage has at least one of its rarest words, so
+windows are laid only where such a word stands, in line with the passage.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +27,6 @@ from pyspark.sql import functions as F
 from viewscope.llm.licenses import TO_WORDS
 
 PASSAGE_WORDS = 64
-WINDOW, STRIDE = 32, 8
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -62,38 +65,43 @@ class PassageSpace:
     items: list
     words: list[list[bytes]]
     column: dict[bytes, int]
-    rarity: np.ndarray  # by column; the last is for words that no passage has
+    rarity: np.ndarray  # by column
     basis: np.ndarray
     latent: np.ndarray  # one row of length 1 per passage
-
-    def leaks(self, text: str | None, least_cosine: float, least_overlap: float) -> list[tuple]:
+    least_overlap: float
+
+    def __post_init__(self) -> None:
+        self.distinct = [frozenset(x) for x in self.words]
+        self.may_lack = [len(x) - max(1, math.ceil(self.least_overlap * len(x) - 1e-9)) for x in self.words]
+        self.anchors: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        for p, x in enumerate(self.words):
+            rarest = sorted(range(len(x)), key=lambda i: (-self.rarity[self.column[x[i]]], x[i], i))
+            for i in rarest[:self.may_lack[p] + 1]:
+                self.anchors[x[i]].append((p, i))
+
+    def leaks(self, text: str | None, least_cosine: float) -> list[tuple]:
         """``(item, cosine, overlap, start word)`` of each item found, at its best place."""
         words = words_of(text)
-        if not words or not self.words:
-            return []
-        unknown = len(self.column)
-        get = self.column.get
-        column = np.fromiter((get(w, unknown) for w in words), np.int64, len(words))
-        weight = self.rarity[column] ** 2
-        known = np.r_[0, np.cumsum(np.where(column < unknown, weight, 0))]
-        total = np.r_[0, np.cumsum(weight)]
-        start = np.arange(0, max(1, len(words) - WINDOW + STRIDE), STRIDE)
-        end = np.minimum(start + WINDOW, len(words))
-        # A window's squared cosine can't exceed the part of its squared length that
-        # passage words make up, here measured as if no word stood in it twice.
-        share = (known[end] - known[start]) / np.maximum(total[end] - total[start], 1e-9)
+        anchors = self.anchors
+        places = {(p, max(0, at - i)) for at, word in enumerate(words) if word in anchors for p, i in anchors[word]}
         best: dict[int, tuple] = {}
-        for at in start[share >= 0.8 * least_cosine ** 2]:
-            window = column[at:at + WINDOW]
-            cosine = self.latent @ direction(window[window < unknown], self.rarity, self.basis)
-            for p in np.flatnonzero(cosine >= least_cosine):
-                passage = self.words[p]
-                region = words[max(0, at - len(passage)):at + WINDOW + len(passage)]
-                overlap = common_subsequence(passage, region) / len(passage)
-                answer = passage[-max(1, len(passage) // 4):]
-                if overlap >= least_overlap and 2 * common_subsequence(answer, region) >= len(answer):
-                    found = (overlap, float(cosine[p]), -int(at))
-                    best[p] = max(best.get(p, found), found)
+        for p, at in sorted(places):
+            if p in best and best[p][:2] == (1.0, 1.0):
+                continue
+            passage = self.words[p]
+            size = len(passage)
+            region = words[max(0, at - size):at + 2 * size]
+            if len(self.distinct[p]) - len(self.distinct[p].intersection(region)) > self.may_lack[p]:
+                continue
+            overlap = common_subsequence(passage, region) / size
+            answer = passage[-max(1, size // 4):]
+            if overlap < self.least_overlap or 2 * common_subsequence(answer, region) < len(answer):
+                continue
+            window = [self.column[w] for w in words[at:at + size] if w in self.column]
+            cosine = round(float(self.latent[p] @ direction(window, self.rarity, self.basis)), 6) if window else 0.0
+            if cosine >= least_cosine:
+                found = (overlap, cosine, -at)
+                best[p] = max(best.get(p, found), found)
         by_item: dict = {}
         for p, found in best.items():
             by_item[self.items[p]] = max(by_item.get(self.items[p], found), found)
@@ -145,7 +153,7 @@ def randomised_basis(passages: DataFrame, column: dict[bytes, int], rarity: np.n
 
 
 def passage_space(docs: DataFrame, benchmark: DataFrame, *, text_col: str, item_col: str, item_text_col: str,
-                  rank: int) -> PassageSpace:
+                  rank: int, least_overlap: float) -> PassageSpace:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -163,13 +171,13 @@ def passage_space(docs: DataFrame, benchmark: DataFrame, *, text_col: str, item_
     words = [[bytes(w) for w in x] for x in table["words"]]
     column = {w: i for i, w in enumerate(sorted({w for x in words for w in x}))}
     if not column:
-        return PassageSpace([], [], {}, np.ones(1), np.zeros((0, 0)), np.zeros((0, 0)))
+        return PassageSpace([], [], {}, np.zeros(0), np.zeros((0, 0)), np.zeros((0, 0)), least_overlap)
     seen, n = document_frequency(docs, set(column), text_col)
-    rarity = np.array([math.log((n + 2) / (seen.get(w, 0) + 1)) for w in column] + [math.log(n + 2)])
+    rarity = np.array([math.log((n + 2) / (seen.get(w, 0) + 1)) for w in column])
     rank = min(max(rank, 8 * math.isqrt(len(words))), len(words), len(column))
     basis = randomised_basis(passages, column, rarity, rank)
     latent = np.array([direction([column[w] for w in x], rarity, basis) for x in words])
-    return PassageSpace(table["item"].tolist(), words, column, rarity, basis, latent)
+    return PassageSpace(table["item"].tolist(), words, column, rarity, basis, latent, least_overlap)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -185,12 +193,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
     once.  Other columns are not read.
     """
     space = docs.sparkSession.sparkContext.broadcast(passage_space(
-        docs, benchmark, text_col=text_col, item_col=item_col, item_text_col=item_text_col, rank=rank))
+        docs, benchmark, text_col=text_col, item_col=item_col, item_text_col=item_text_col, rank=rank,
+        least_overlap=least_overlap))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(doc_id, *leak) for doc_id, text in zip(batch["doc_id"], batch["text"])
-                     for leak in space.value.leaks(text, least_cosine, least_overlap)]
+                     for leak in space.value.leaks(text, least_cosine)]
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "overlap", "start_word"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
