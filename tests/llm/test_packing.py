@@ -61,5 +61,15 @@ def test_sources_keep_their_shares_across_blocks():
     assert Counter(sources[i] for i in owed[:60])["b"] >= 55
 
 
+def test_blocks_mix_sources_of_a_table_stored_by_source(spark, tokenizer_file):
+    sources = ["a"] * 400 + ["b"] * 400
+    docs = documents(spark, [prose(i, 30) for i in range(800)], sources=sources).repartitionByRange(2, "source").sortWithinPartitions("source")
+    blocks = defaultdict(Counter)
+    for p in packing.pack(docs, tokenizer_file, window=256, block_tokens=10_000).collect():
+        blocks[p["sequence_id"] >> 20][sources[p["doc_id"]]] += p["length"]
+    full = [b for b in blocks.values() if b.total() >= 10_000]
+    assert full and all(0.3 < b["a"] / b.total() < 0.7 for b in full)
+
+
 def test_empty_table(spark, tokenizer_file):
     assert packing.pack(documents(spark, ["a"]).limit(0), tokenizer_file).count() == 0

@@ -6,7 +6,9 @@ documents, and carries what is left, or owed, to its next turn.  The ordered
 stream is then cut into sequences, so each holds the target mixture to within
 a document per source.
 
-The work is split into blocks of a few million tokens.  A block packs all of
+The work is split into blocks of a few million tokens.  Documents are spread
+over them by a hash, so each block has all sources in about their overall
+shares, however the table is stored.  A block packs all of
 its documents, so what each source is owed when the next block starts follows
 from token counts alone, and all blocks pack at the same time.
 """
@@ -134,8 +136,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str, *, id_col: str, text_col: str
                              "tokens": [b"".join(tokens)]})
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
-                       F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
-                       F.spark_partition_id().alias("part"))
+                       F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"))
+    # Sorted too, because a partition that fills several blocks receives its rows in the table's order.
+    spread = rows.withColumn("spread", F.xxhash64("doc_id", "text")).repartition("spread").sortWithinPartitions("spread")
+    rows = spread.select("doc_id", "text", "source", F.spark_partition_id().alias("part"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInPandas(apply, f"part int, block int, width int, doc_ids array<{kind}>, sources array<string>, "
                             "lengths array<long>, tokens binary")
