@@ -1,10 +1,10 @@
 """Secret scanner that also reads what is hidden under layers of encoding.
 
-Each text starts a worklist.  A layer taken from it is scanned, then every
-URL-encoded, Unicode-escaped, base64 or compressed part of it is unwrapped
-into further layers, until no new layer appears.  A layer met before is not
-opened again, so self-reproducing archives end.  Findings of every layer are
-mapped back to the code points of the original text they came from.
+Each text is scanned, then every URL-encoded, Unicode-escaped, base64 or
+compressed part of it is unwrapped into a further layer and treated alike.  A
+layer inside itself is not opened again, so self-reproducing archives end.  One
+that occurs at several places is opened once and reported at each.  Findings of
+every layer are mapped back to the code points of the original text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import lzma
 import re
 import zlib
 from bisect import bisect_right
-from collections import deque
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -125,6 +124,12 @@ def _layers(text: str, limit: int) -> Iterator[tuple[str | None, Locate]]:
             yield plain, inside
 
 
+def _moved(spans: set[Span], place: Locate) -> Iterator[Span]:
+    for start, kind, end in spans:
+        start, end = place(start, end)
+        yield start, kind, end
+
+
 def find_secrets(text: str | None, max_layer: int = 64 << 20) -> tuple[list[Span], list[Span]]:
     """Spans written out in the text itself, and those of all layers together.
 
@@ -133,22 +138,26 @@ def find_secrets(text: str | None, max_layer: int = 64 << 20) -> tuple[list[Span
     """
     text = text or ""
     written = scan(text)
-    found, seen = set(written), {text}
-    work: deque[tuple[str, Locate]] = deque([(text, lambda start, end: (start, end))])
+    known: dict[str, set[Span]] = {}  # all findings of each finished layer, in its own positions
+    chain = {text}
+    work = [(text, set(written), _layers(text, max_layer), None)]
     while work:
-        layer, locate = work.popleft()
-        for inner, place in _layers(layer, max_layer):
-            if inner is None:
-                start, end = locate(*place(0, 1))
-                found.add((start, 3, end))
-            elif inner not in seen:
-                seen.add(inner)
-                back = lambda start, end, place=place, locate=locate: locate(*place(start, end))
-                for start, kind, end in scan(inner):
-                    start, end = back(start, end)
-                    found.add((start, kind, end))
-                work.append((inner, back))
-    return written, sorted(found)
+        layer, found, parts, outward = work[-1]
+        for inner, place in parts:
+            if inner is not None and inner not in known:
+                if inner in chain:
+                    continue
+                chain.add(inner)
+                work.append((inner, set(scan(inner)), _layers(inner, max_layer), place))
+                break
+            found.update(_moved({(0, 3, 1)} if inner is None else known[inner], place))
+        else:
+            work.pop()
+            chain.remove(layer)
+            known[layer] = found
+            if work:
+                work[-1][1].update(_moved(found, outward))
+    return written, sorted(known[text])
 
 
 def scan_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
