@@ -52,13 +52,27 @@ def test_round_trip(spark, tokenizer_file):
     assert sizes[True] > sizes[False]
 
 
+def served(sources, runs):
+    """The source of each token in turn."""
+    return [sources[i] for i, _, length in runs for _ in range(length)]
+
+
 def test_sources_keep_their_shares_across_blocks():
     lengths, sources = [10] * 900, ["a"] * 600 + ["b"] * 300
-    order = packing.round_robin(sources, lengths, [("a", 2 / 3, 0.0), ("b", 1 / 3, 0.0)], 60)
-    for at in range(0, 900, 90):
-        assert abs(Counter(sources[i] for i in order[at:at + 90])["b"] - 30) <= 4
-    owed = packing.round_robin(sources, lengths, [("a", 2 / 3, -600.0), ("b", 1 / 3, 600.0)], 60)
-    assert Counter(sources[i] for i in owed[:60])["b"] >= 55
+    order = served(sources, packing.round_robin(sources, lengths, [("a", 2 / 3, 0.0), ("b", 1 / 3, 0.0)], 60))
+    for at in range(0, 9000, 900):
+        assert abs(order[at:at + 900].count("b") - 300) <= 40
+    owed = served(sources, packing.round_robin(sources, lengths, [("a", 2 / 3, -600.0), ("b", 1 / 3, 600.0)], 60))
+    assert owed[:600].count("b") >= 550
+
+
+def test_long_documents_do_not_fill_windows_alone():
+    lengths, sources = [5000, 3000, 1000, 1000, 7], ["a", "b", "b", "b", "c"]
+    runs = packing.round_robin(sources, lengths, [("a", 0.5, 0.0), ("b", 0.5, 0.0), ("c", 0.0, 0.0)], 100)
+    order = served(sources, runs)
+    assert all(abs(order[at:at + 100].count("a") - 50) <= 2 for at in range(0, 10_000, 100)) and order[10_000:] == ["c"] * 7
+    for i, length in enumerate(lengths):
+        assert [t for d, start, n in runs if d == i for t in range(start, start + n)] == list(range(length))
 
 
 def test_blocks_mix_sources_of_a_table_stored_by_source(spark, tokenizer_file):

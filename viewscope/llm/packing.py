@@ -1,10 +1,10 @@
 """Mixture-controlled packing of tokenised documents into fixed-length sequences.
 
 Documents wait in one queue per source.  Deficit round-robin decides whose
-turn it is: a source earns tokens by its target share, spends them on whole
-documents, and carries what is left, or owed, to its next turn.  The ordered
-stream is then cut into sequences, so each holds the target mixture to within
-a document per source.
+turn it is: a source earns tokens by its target share of a window and serves
+as many, and the rest of a document waits at the head of its queue.  The
+ordered stream is then cut into sequences, so each holds the target mixture
+for as long as all sources last.
 
 The work is split into blocks of a few million tokens.  Documents are spread
 over them by a hash, so each block has all sources in about their overall
@@ -181,30 +181,42 @@ def opening_deficits(blocks: DataFrame, targets: dict[str, float] | None = None)
 
 
 def round_robin(sources: list[str], lengths: list[int], queues: list[tuple[str, float, float]],
-                window: int) -> list[int]:
-    """The order in which deficit round-robin serves a block's documents.
+                window: int) -> list[tuple[int, int, int]]:
+    """``(document, start, length)`` of the runs of tokens that deficit round-robin serves, in order.
 
     ``queues`` lists each source with its target share and opening deficit.
+    In each turn the sources that still wait earn a window's tokens together.
     """
     waiting: dict[str, deque[int]] = defaultdict(deque)
     for i, source in enumerate(sources):
         waiting[source].append(i)
     # Small shares earn at least a little each turn, so every queue drains.
-    earns = {s: max(share * window, 1e-3) for s, share, _ in queues}
+    shares = {s: max(share * window, 1e-3) for s, share, _ in queues}
     deficit = {s: owed for s, _, owed in queues}
-    order: list[int] = []
+    served = [0] * len(lengths)
+    runs: list[tuple[int, int, int]] = []
     turn = sorted(waiting)
     while turn:
+        scale = window / sum(shares[s] for s in turn)
+        earns = {s: shares[s] * scale for s in turn}
         # Turns in which nobody could serve are skipped in one step.
         idle = min(max(0.0, -deficit[s] / earns[s]) for s in turn)
         for s in turn:
             deficit[s] += earns[s] * (int(idle) + 1)
             queue = waiting[s]
-            while queue and deficit[s] > 0:
-                order.append(queue.popleft())
-                deficit[s] -= lengths[order[-1]]
+            while queue and (earned := int(deficit[s] + 1e-6)) > 0:
+                i = queue[0]
+                start, length = served[i], min(earned, lengths[i] - served[i])
+                if runs and runs[-1][0] == i:
+                    runs[-1] = (i, runs[-1][1], runs[-1][2] + length)
+                else:
+                    runs.append((i, start, length))
+                served[i] += length
+                deficit[s] -= length
+                if served[i] == lengths[i]:
+                    queue.popleft()
         turn = [s for s in turn if waiting[s]]
-    return order
+    return runs
 
 
 def sequence_sizes(tokens: int, window: int) -> list[int]:
@@ -234,16 +246,18 @@ def pack(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", text_c
         for batch in batches:
             for row in batch.itertuples(index=False):
                 lengths = np.asarray(row.lengths, np.int64)
-                order = np.array(round_robin(list(row.sources), lengths.tolist(),
-                                             [(q["source"], q["share"], q["owed"]) for q in row.queues], window))
+                # What earlier blocks left owed is made up for by a window's share at most, or it would crowd out others.
+                queues = [(q["source"], q["share"], float(np.clip(q["owed"], -q["share"] * window, q["share"] * window)))
+                          for q in row.queues]
+                order, begun, sizes = np.array(round_robin(list(row.sources), lengths.tolist(), queues, window), np.int64).T
                 ids = np.frombuffer(row.tokens, f"<u{row.width}")
-                ends = np.cumsum(lengths[order])
+                ends = np.cumsum(sizes)
                 limits = np.cumsum(sequence_sizes(int(ends[-1]), window))
                 cuts = np.union1d(ends, limits)
                 begins = np.concatenate([[0], cuts[:-1]])
                 place = np.searchsorted(ends, begins, side="right")
                 doc = order[place]
-                start = begins - (ends - lengths[order])[place]
+                start = begun[place] + begins - (ends - sizes)[place]
                 sequence = np.searchsorted(limits, begins, side="right")
                 first = (np.cumsum(lengths) - lengths)[doc] + start
                 yield pd.DataFrame({
