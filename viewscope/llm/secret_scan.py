@@ -92,10 +92,9 @@ def _decompress(data: bytes, limit: int) -> bytes | None:
 
 def _readable(data: bytes) -> str | None:
     try:
-        text = data.decode("utf-8")
+        return data.decode("utf-8") or None
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text[:4096]) else None
 
 
 def _layers(text: str, limit: int) -> Iterator[tuple[str | None, Locate]]:
