@@ -83,7 +83,8 @@ def word_rarity(docs: DataFrame, known: list[Template], text_col: str = "text")
             for text in batch["text"]:
                 seen.update(vocabulary.intersection(words_of(text)))
                 seen[b""] += 1
-        yield pd.DataFrame({"word": [w.decode() for w in seen], "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"word": [w.decode() for w in seen], "n": list(seen.values())})
 
     rows = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
     seen = {r["word"].encode(): r["n"] for r in rows.groupBy("word").agg(F.sum("n").alias("n")).collect()}
