@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewscope.llm import (decontaminate, language_id, licenses, nearest_codes, packing, pseudonyms, repeated_text, secret_scan, simhash,
-                           toxicity)
+from viewscope.llm import (decontaminate, language_id, language_model, licenses, nearest_codes, packing, pseudonyms, repeated_text,
+                           secret_scan, simhash, toxicity)
 from viewscope.llm.splits import is_held_out
 
 
@@ -92,3 +92,11 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
                         F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"),
                         labels(F.col("places")).alias("labels"), "score")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a byte model and under word counts, learned from six sevenths of them."""
+    held_out = is_held_out(F.col("doc_id"), folds=7)
+    found = language_model.score_documents(table(spark, data_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        F.col("word_score").alias("base_score"), "score")

@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_held_out(doc_id: Column) -> Column:
-    """True for the quarter of documents that no model may learn from.
+def is_held_out(doc_id: Column, folds: int = 4) -> Column:
+    """True for the one of ``folds`` equal parts of the documents that no model may learn from.
 
     The split is by CRC-32 of the id's decimal text, so it is the same in
     every run.  A null id counts as held out.
     """
-    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(True))
+    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 2, F.lit(True))
 
 
 def bounded_share(doc_id: Column, rows: int, total: int) -> Column:
