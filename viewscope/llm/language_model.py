@@ -27,8 +27,9 @@ ORDER = 5
 END = b"\xff"  # no byte of UTF-8; stands before and after every text
 SLICE_BYTES = 1 << 22
 HELD_ENTRIES = 1 << 20
-# At most so many words and strings can each make up that share of the corpus.
-COMMON_WORDS, COMMON_GRAMS = 1 << 16, 1 << 18
+# Every task gets the words and strings that make up this share of the corpus each.  There can be no more of them
+# than its inverse, and at most about 64 MB of either kind.
+COMMON_WORDS, COMMON_GRAMS = 1 << 19, 1 << 22
 
 
 def tokens(text: str | None) -> list[bytes]:
