@@ -45,6 +45,7 @@ TEXTS = [None, "", "  ", "A b\ta\n\nB", prose(1, 60), prose(2, 300), prose(1, 60
 def test_equals_a_plain_implementation(spark, monkeypatch, common, learned):
     monkeypatch.setattr(lm, "COMMON_WORDS", common)
     monkeypatch.setattr(lm, "COMMON_GRAMS", common)
+    monkeypatch.setattr(lm, "SLOT_BITS", 6)
     docs = documents(spark, TEXTS, partitions=20)
     found = {r["doc_id"]: r for r in lm.score_documents(docs, F.col("doc_id") < sum(learned)).collect()}
     assert len(found) == len(TEXTS)

@@ -30,6 +30,7 @@ HELD_ENTRIES = 1 << 20
 # Every task gets the words and strings that make up this share of the corpus each.  There can be no more of them
 # than its inverse, and at most about 64 MB of either kind.
 COMMON_WORDS, COMMON_GRAMS = 1 << 19, 1 << 22
+SLOT_BITS = 22
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -144,6 +145,11 @@ def byte_probabilities(counts: DataFrame) -> DataFrame:
                         .otherwise(F.col("escaped")).alias("value"))
 
 
+def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A place for each gram in a table of ``2^bits``."""
+    return keys * 0x1E3779B97F4A7C15 >> 62 - bits & (1 << bits) - 1
+
+
 def score_documents(docs: DataFrame, learn, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every whole text under both models, learned from the rows where ``learn`` is true.
 
@@ -169,27 +175,31 @@ def score_documents(docs: DataFrame, learn, *, id_col: str = "doc_id", text_col:
     model = stored(byte_probabilities(found).join(found.select("gram", "n"), "gram"), "language-model-bytes")
 
     common = words.where(F.col("n") * COMMON_WORDS >= (n_words or 0)).select("word", "learned").toArrow()
-    common_words = dict(zip(common["word"].to_pylist(), common["learned"].to_pylist()))
-    common = model.where(F.col("n") * COMMON_GRAMS >= n_grams).select("gram", "value").orderBy("gram").toArrow()
-    known_grams, values = common["gram"].to_numpy(), common["value"].to_numpy()
+    common_words = {w: math.log10(c + 1) for w, c in zip(common["word"].to_pylist(), common["learned"].to_pylist())}
+    common = model.where(F.col("n") * COMMON_GRAMS >= n_grams).select("gram", "value").orderBy("n", "gram").toArrow()
+    common_grams, common_values = common["gram"].to_numpy(), common["value"].to_numpy()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Of grams that share a slot, the most frequent one has it; the others are joined like rare ones.
+        known, values = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS)
+        at = _slots(common_grams, SLOT_BITS)
+        known[at], values[at] = common_grams, common_values
         for part, texts in _slices(batches):
             places, first, real = grams(texts)
-            at = np.minimum(np.searchsorted(known_grams, places), max(len(known_grams) - 1, 0))
-            common = known_grams[at] == places if len(known_grams) else np.zeros(len(places), bool)
-            byte_score = np.add.reduceat(np.where(common & real, values[at] if len(values) else 0.0, 0.0), first)
+            at = _slots(places, SLOT_BITS)
+            common = known[at] == places
+            byte_score = np.add.reduceat(np.where(common & real, values[at], 0.0), first)
             a, b = part["a"].to_numpy(), part["b"].to_numpy()
             seen, word_score, rare = [], [], []
             for i, words in enumerate(texts):
                 n, total = int(ends > 0), math.log10(ends + 1)
                 for word, times in Counter(words).items():
-                    c = common_words.get(word)
-                    if c is None:
+                    value = common_words.get(word)
+                    if value is None:
                         rare.append((i, word, times))
-                    else:
-                        n += times * (c > 0)
-                        total += times * math.log10(c + 1)
+                    elif value:
+                        n += times
+                        total += times * value
                 seen.append(n)
                 word_score.append(total)
             yield pd.DataFrame({"a": a, "b": b, "doc_id": part["doc_id"].to_numpy(), "rows": 1, "n_tokens": [len(w) + 1 for w in texts],
