@@ -180,15 +180,23 @@ def score_documents(docs: DataFrame, learn, *, id_col: str = "doc_id", text_col:
     common_grams, common_values = common["gram"].to_numpy(), common["value"].to_numpy()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Of grams that share a slot, the most frequent one has it; the others are joined like rare ones.
+        # Of grams that share a slot, the most frequent one has it; the others take a binary search.
         known, values = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS)
         at = _slots(common_grams, SLOT_BITS)
         known[at], values[at] = common_grams, common_values
+        order = np.argsort(common_grams)
+        in_order, their_values = np.r_[common_grams[order], -1], common_values[order]
         for part, texts in _slices(batches):
             places, first, real = grams(texts)
             at = _slots(places, SLOT_BITS)
             common = known[at] == places
-            byte_score = np.add.reduceat(np.where(common & real, values[at], 0.0), first)
+            byte_values = np.where(common & real, values[at], 0.0)
+            rest = np.flatnonzero(real & ~common)
+            at = np.searchsorted(in_order[:-1], places[rest])
+            late = in_order[at] == places[rest]
+            byte_values[rest[late]] = their_values[at[late]]
+            rest = rest[~late]
+            byte_score = np.add.reduceat(byte_values, first)
             a, b = part["a"].to_numpy(), part["b"].to_numpy()
             seen, word_score, rare = [], [], []
             for i, words in enumerate(texts):
@@ -208,7 +216,6 @@ def score_documents(docs: DataFrame, learn, *, id_col: str = "doc_id", text_col:
                 i, word, times = zip(*rare)
                 i = list(i)
                 yield _entries(a[i], b[i], word=word, n=times)
-            rest = np.flatnonzero(real & ~common)
             if len(rest):
                 i = np.searchsorted(first, rest, side="right") - 1
                 yield _entries(a[i], b[i], gram=places[rest], n=1)
