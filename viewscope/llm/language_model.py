@@ -95,7 +95,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             keys, n = np.unique(places[real], return_counts=True)
             found.append(np.stack([keys, n * learn, n]))
             held += len(keys)
-        if held > 4 * HELD_ENTRIES:
+        if held > 2 * HELD_ENTRIES:
             found = [merged()]
             held = found[0].shape[1]
             if held > HELD_ENTRIES:
