@@ -118,7 +118,7 @@ def merge_game_rows(existing: DataFrame, new: DataFrame) -> DataFrame:
         F.col("box_art_url").isNull().alias("no_art"),
         F.col("box_art_url").alias("box_art_url"),
     ))
-    return (tagged.select(vf.normalize_key("id").alias("game_id"), "side", "name", "box_art_url")
+    return (tagged.select(vf.normalize_key("id", nan_is_null=False).alias("game_id"), "side", "name", "box_art_url")
                   .where(F.col("game_id").isNotNull())
                   .groupBy("game_id")
                   .agg(best.alias("best"))

@@ -1,8 +1,8 @@
 -- Keys with several names and names with several keys.
 WITH rows AS (
-    SELECT DISTINCT CASE WHEN regexp_replace(id, '\.0$', '') NOT IN ('', 'nan') THEN regexp_replace(id, '\.0$', '') END AS game_id, name FROM (
+    SELECT DISTINCT CASE WHEN regexp_replace(id, '\.0$', '') <> '' THEN regexp_replace(id, '\.0$', '') END AS game_id, name FROM (
         SELECT id, name FROM game_dim UNION ALL SELECT id, name FROM game_catalog)
-    WHERE CASE WHEN regexp_replace(id, '\.0$', '') NOT IN ('', 'nan') THEN regexp_replace(id, '\.0$', '') END IS NOT NULL
+    WHERE CASE WHEN regexp_replace(id, '\.0$', '') <> '' THEN regexp_replace(id, '\.0$', '') END IS NOT NULL
 )
 SELECT 'id' AS kind, game_id AS value, list_sort(list(name)) AS members FROM rows GROUP BY game_id HAVING count(*) >= 2
 UNION ALL

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewscope import functions as vf
 from viewscope.operators import history as hist
 from viewscope.operators import timeline as tl
-from viewscope.operators.pages import bound_pages, flatten_pages
+from viewscope.operators.pages import bound_pages, flatten_pages, union_batches
 from viewscope.session import new_run_dir
 from viewscope.sources import landing
-from viewscope.sources.extract_csv import type_extract_rows
 from viewscope.sources.tables import overwrite_parquet
 
 
@@ -85,14 +85,19 @@ def broadcast_polls(spark: SparkSession, data_dir: str) -> DataFrame:
                              with_game=True).where(F.col("id").isNotNull())
 
 
+def all_sightings(spark: SparkSession, data_dir: str, sources: list[str] | None = None) -> DataFrame:
+    """Cleaned broadcast rows of the flat, page and extract landings, or of those named."""
+    extract = lambda: landing.stream_csv(spark, data_dir).withColumnRenamed("extracted_at", "snapshot_ts") \
+        .withColumn("viewer_count", vf.whole_number("viewer_count"))
+    rows = {"flat": lambda: landing.stream_snapshots(spark, data_dir),
+            "pages": lambda: flatten_pages(bound_pages(landing.stream_pages(spark, data_dir))), "csv": extract}
+    return union_batches([tl.sightings(rows[name](), name) for name in sources or rows])
+
+
 def unify_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """What was live when, from flat polls, API pages and extract CSV together; written to ``target``."""
     target = target or new_run_dir(spark, "unified_history")
-    extract = type_extract_rows(landing.stream_csv(spark, data_dir)).withColumnRenamed("extracted_at", "snapshot_ts")
-    seen = (tl.sightings(landing.stream_snapshots(spark, data_dir), "flat")
-            .unionByName(tl.sightings(flatten_pages(bound_pages(landing.stream_pages(spark, data_dir))), "pages"))
-            .unionByName(tl.sightings(extract, "csv")))
-    overwrite_parquet(tl.merge_sightings(seen), target)
+    overwrite_parquet(tl.merge_sightings(all_sightings(spark, data_dir)), target)
     return spark.read.parquet(target).select("snapshot_ts", "id", "user_id", "game_id", "language", "started_at",
                                              "viewer_count", "copies", "sources")
 
