@@ -91,7 +91,7 @@ def test_dimension_join_is_broadcast(spark, sf_mid):
     assert "BroadcastHashJoin" in final or "BroadcastExchange" in final
 
 
-def test_merges_add_a_batch_and_leave_stored_files_alone(spark, sf_small, scratch):
+def test_merges_add_files_and_leave_stored_files_alone(spark, sf_small, scratch):
     import os
 
     from viewscope.operators import history as hist
@@ -101,7 +101,8 @@ def test_merges_add_a_batch_and_leave_stored_files_alone(spark, sf_small, scratc
     files = lambda: {os.path.join(d, f) for d, _, names in os.walk(target) for f in names if f.endswith(".parquet")}
     hist.merge_history(spark, target, rows.select(*hist.HISTORY_COLUMNS))
     first = files()
-    assert len(first) <= 8
+    days = len({os.path.dirname(f) for f in first if "day=" in f})
+    assert len(first) <= days + 8 + 1  # one per day and task at most, and a log entry
     hist.merge_history(spark, target, rows.select(*hist.HISTORY_COLUMNS))
     assert first < files()
     assert hist.read_history(spark, target).count() == hist.latest_per_key(rows).count()

@@ -169,3 +169,55 @@ def test_only_late_rows_or_none_give_no_results(spark, scratch):
                 jobs.snapshot_totals, jobs.upsert_history):
         name = job.__name__
         assert job(spark, f"{scratch}/empty", f"{scratch}/{name}-e", f"{scratch}/{name}-ec").count() == 0, name
+
+
+def test_a_run_touches_only_the_days_of_new_rows(spark, scratch):
+    import datetime as dt
+
+    from viewscope.sources.days import current_days
+
+    start = dt.datetime(2024, 3, 1, 12)
+    land(spark, f"{scratch}/landing", 0, [start + dt.timedelta(days=d) for d in range(5)])
+    run = lambda: jobs.hourly_viewers(spark, f"{scratch}/landing/*", f"{scratch}/o", f"{scratch}/c")
+    assert run().count() == 5
+    before = current_days(spark, f"{scratch}/o")
+    land(spark, f"{scratch}/landing", 1, [start + dt.timedelta(days=3)])
+    assert sorted(r["stream_count"] for r in run().collect()) == [1, 1, 1, 1, 2]
+    after = current_days(spark, f"{scratch}/o")
+    assert [d for d in after if after[d] != before[d]] == ["2024-03-04"]
+
+
+def test_a_failed_update_leaves_the_days_as_they_were_and_a_repeated_one_changes_nothing(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from viewscope.sources.days import read_days, update_days
+
+    schema = "at timestamp, n long"
+    rows = spark.createDataFrame([(None, 1)], schema).unionByName(spark.sql("SELECT timestamp'2024-03-01' AS at, 2L AS n"))
+    add = lambda frame: frame.groupBy("at").agg(F.sum("n").alias("n"))
+    total = lambda: sorted(r["n"] for r in read_days(spark, scratch, schema).collect())
+    for _ in range(2):
+        update_days(rows, scratch, schema, "at", add, name="first")
+        assert total() == [1, 2]
+    with pytest.raises(Exception, match="broken"):
+        update_days(rows, scratch, schema, "at", lambda f: add(f).withColumn("n", F.raise_error(F.lit("broken")).cast("long")), name="second")
+    assert total() == [1, 2]
+    update_days(rows, scratch, schema, "at", add, name="second")
+    assert total() == [2, 4]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+@pytest.mark.parametrize("empty_first", [True, False])
+def test_refresh_passes_over_a_newer_snapshot_without_rows(spark, scratch, files_per_batch, empty_first):
+    import datetime as dt
+    import time
+
+    from tests.landing import element, games_frame, page, pages_frame
+
+    filled, empty = page(dt.datetime(2024, 3, 1, 10), "en", 0, [element("1")]), page(dt.datetime(2024, 3, 1, 11), "en", 0, [])
+    for i, row in enumerate([empty, filled] if empty_first else [filled, empty]):
+        pages_frame(spark, [row]).coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+        time.sleep(0.01)
+    games = games_frame(spark, [("10", "Alpha")])
+    rows = jobs.refresh_snapshot(spark, f"{scratch}/landing/*", games, games, f"{scratch}/o", f"{scratch}/c", files_per_batch)
+    assert [r["id"] for r in rows.collect()] == ["1"]

@@ -8,13 +8,11 @@ so a hot key never reaches a reducer as more than one row per task.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewscope import functions as vf
-from viewscope.sources.batches import read_batches, write_batch
+from viewscope.sources.days import read_days, update_days
 
 POLL_KEY = ["snapshot_ts", "id"]
 HISTORY_COLUMNS = ["snapshot_ts", "id", "landed_at", "viewer_count", "game_id"]
@@ -47,16 +45,15 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 def merge_history(spark: SparkSession, target: str, batch: DataFrame) -> None:
     """Merge one landing batch into the history table at ``target``.
 
-    The batch is reduced to one row per key and added as a folder of its
-    own; stored rows are never rewritten.  Adding the same rows again
-    changes nothing for readers.
+    Only the days that the batch's polls belong to are written anew.  Adding
+    the same rows again changes nothing for readers.
     """
-    write_batch(latest_per_key(batch.select(*HISTORY_COLUMNS)), target, uuid.uuid4().hex)
+    update_days(latest_per_key(batch.select(*HISTORY_COLUMNS)), target, HISTORY_SCHEMA, "snapshot_ts", latest_per_key)
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
     """The history table: of each (snapshot_ts, id), the row that landed last in any batch."""
-    return latest_per_key(read_batches(spark, target, HISTORY_SCHEMA))
+    return read_days(spark, target, HISTORY_SCHEMA)
 
 
 def latest_state(rows: DataFrame) -> DataFrame:

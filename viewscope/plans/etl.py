@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from viewscope import functions as vf
 from viewscope.operators import games as g
 from viewscope.operators.broadcasts import filter_languages as keep_languages
 from viewscope.operators.broadcasts import process_broadcasts, project_processed
@@ -21,6 +23,7 @@ from viewscope.schema import SNAPSHOT_COLUMNS, PROCESSED_COLUMNS, RAW_STREAM_FIE
 from viewscope.session import new_run_dir
 from viewscope.sources import landing
 from viewscope.sources.extract_csv import read_processed_csv, type_extract_rows, write_processed_csv
+from viewscope.sources.lookup import write_for_lookups
 from viewscope.sources.tables import (commit_version, latest_commit, open_table, overwrite_parquet,
                                       read_clustered, replace_table, write_clustered, write_version)
 
@@ -259,6 +262,42 @@ def publish_clustered_streams(spark: SparkSession, data_dir: str, target: str |
     return read_clustered(spark, target, struct_of(CLUSTERED_COLUMNS))
 
 
+LOOKUP_COLUMNS = ["started_at", "game_id", "language", "hour_of_day"]
+
+
+def find_broadcasts(spark: SparkSession, data_dir: str, started_from: dt.datetime | str | None = None,
+                    started_to: dt.datetime | str | None = None, game_id: str | None = None, language: str | None = None,
+                    hour_of_day: int | None = None, table_path: str | None = None, files: int | None = None) -> DataFrame:
+    """Stored broadcast rows by start time, game, language and start hour, each alone or together.
+
+    ``started_from`` is included, ``started_to`` is not; both are UTC instants.
+    Without a condition, starts at 20:00 to 20:59 are looked up.  Each condition
+    reaches the scan, which skips the files and row groups outside it.
+    ``table_path`` is a table that an earlier call stored; if nothing is there
+    yet, or it isn't given, the table is first stored from the landing.
+    """
+    path = table_path or new_run_dir(spark, "streams_lookup")
+    schema = struct_of(CLUSTERED_COLUMNS)
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        processed = _processed_snapshots(spark, data_dir, landing.stream_snapshots(spark, data_dir), ["snapshot_ts"], SNAPSHOT_COLUMNS)
+        write_for_lookups(processed, path, LOOKUP_COLUMNS, files)
+        rows = spark.read.schema(schema).parquet(path)
+    if all(x is None for x in (started_from, started_to, game_id, language, hour_of_day)):
+        hour_of_day = 20
+    instant = lambda x: vf.parse_utc(F.lit(x)) if isinstance(x, str) else F.lit(x)
+    conditions = [(started_from, lambda x: F.col("started_at") >= instant(x)), (started_to, lambda x: F.col("started_at") < instant(x)),
+                  (game_id, lambda x: F.col("game_id") == re.sub(r"\.0\Z", "", x)), (language, lambda x: F.col("language") == x),
+                  (hour_of_day, lambda x: F.col("hour_of_day") == int(x))]
+    for value, holds in conditions:
+        if value is not None:
+            rows = rows.where(holds(value))
+    return rows
+
+
 DEFAULT_STREAMS_SQL = """
 SELECT language, game_name, count(*) AS stream_count, sum(viewer_count) AS total_viewers,
        max(viewer_count) AS max_viewers

@@ -11,13 +11,18 @@ from viewscope import functions as vf
 from viewscope.operators import games as g
 from viewscope.operators.game_report import known_games
 from viewscope.operators.measures import top_k, top_k_per_group
+from viewscope.operators.running import running_totals, store_in_order
 from viewscope.plans.common import named_broadcasts
 from viewscope.plans.history import broadcast_polls
+from viewscope.session import new_run_dir
 from viewscope.sources import landing
 
 # A title word: a maximal run of Unicode letters and digits.
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
+HOURS_PER_POLL = 0.25
+SKETCH_LOG_ENTRIES = 14
+
 
 def game_diversity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC start hour: rows, and distinct named games other than 'Unknown'."""
@@ -238,3 +243,47 @@ def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select(*dims.values(), *dims, F.col("rows").alias("stream_count"), "broadcasts",
                          F.try_divide("viewers", "counted").alias("avg_viewers"), F.col("viewers").alias("total_viewers"),
                          F.col("most").alias("max_viewers"))
+
+
+def audience_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broadcasters from the most watched to the least, with the share of all viewer-hours down to each."""
+    rows = landing.stream_snapshots(spark, data_dir)
+    polls = rows.groupBy("snapshot_ts", "id").agg(F.min("user_id").alias("user_id"), F.max("viewer_count").alias("viewers"))
+    hours = polls.groupBy("user_id").agg((F.coalesce(F.sum("viewers"), F.lit(0)) * HOURS_PER_POLL).alias("viewer_hours"))
+    order = [F.desc("viewer_hours"), F.asc("user_id")]
+    found = running_totals(store_in_order(hours, order, new_run_dir(spark, "viewer_hours")), order, "viewer_hours")
+    return found.select(F.col("position").cast("long").alias("position"), "user_id", "viewer_hours", F.col("running").alias("cumulative_hours"),
+                        F.when(F.col("all") > 0, F.col("running") / F.col("all")).alias("cumulative_share"))
+
+
+def daily_broadcaster_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One small summary of who broadcast per clean game key and UTC day; summaries can be merged and intersected."""
+    rows = landing.stream_snapshots(spark, data_dir).select(
+        vf.normalize_key("game_id").alias("game_id"), vf.utc_date("snapshot_ts").alias("day"), "user_id").where("game_id IS NOT NULL")
+    return rows.groupBy("game_id", "day").agg(F.theta_sketch_agg("user_id", F.lit(SKETCH_LOG_ENTRIES)).alias("broadcasters"))
+
+
+def broadcasters_between(sketches: DataFrame, days: list[int], name: str) -> DataFrame:
+    """Per game and day, the merged summaries of the days from ``days[0]`` to ``days[1]`` before it."""
+    ahead = F.explode(F.sequence(F.lit(days[0]), F.lit(days[1])))
+    return (sketches.select("game_id", "day", "broadcasters", ahead.alias("ahead"))
+                    .groupBy("game_id", F.date_add("day", F.col("ahead")).alias("day"))
+                    .agg(F.theta_union_agg("broadcasters", F.lit(SKETCH_LOG_ENTRIES)).alias(name)))
+
+
+def active_broadcasters(spark: SparkSession, data_dir: str, sketches_path: str | None = None) -> DataFrame:
+    """Distinct broadcasters per game in the week up to each day, in the week before, and in both.
+
+    All three are estimated from stored daily summaries, within about 2 % of
+    the broadcasters of both weeks, and exact for fewer than 16,000.  With the
+    ``sketches_path`` of summaries stored earlier, no broadcast row is read.
+    """
+    if sketches_path is None:
+        sketches_path = new_run_dir(spark, "broadcaster_sketches")
+        daily_broadcaster_sketches(spark, data_dir).write.parquet(sketches_path)
+    sketches = spark.read.schema("game_id string, day date, broadcasters binary").parquet(sketches_path)
+    found = (sketches.select("game_id", "day").join(broadcasters_between(sketches, [0, 6], "now"), ["game_id", "day"])
+             .join(broadcasters_between(sketches, [7, 13], "before"), ["game_id", "day"], "left"))
+    estimate = lambda sketch: F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long")
+    return found.select("game_id", "day", estimate("now").alias("this_week"), estimate("before").alias("week_before"),
+                        estimate(F.theta_intersection("now", "before")).alias("returning"))

@@ -1,4 +1,4 @@
-"""Tables kept as one folder per batch and merged when they are read.
+"""Tables that only ever grow, kept as one folder per batch.
 
 A batch is written once, to a folder of its own, and never touches the rows
 of others.  Writing a batch again replaces only that folder, so a crash or a

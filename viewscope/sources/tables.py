@@ -62,6 +62,12 @@ def commit_version(spark: SparkSession, target: str, version_path: str,
     record.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{COMMITS}")
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has written itself, on whatever file system it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def latest_commit(spark: SparkSession, target: str):
     """The newest commit record of a published table, or None."""
     try:
