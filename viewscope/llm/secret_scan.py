@@ -10,13 +10,13 @@ every layer are mapped back to the code points of the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,7 +28,10 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "oversize")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+PACKED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]1AY&SY|\xfd7zXZ\x00")
+PRINTABLE = bytes([9, 10, 13, *range(32, 127)])
 URL_SAFE = str.maketrans("-_", "+/")
 
 Span = tuple[int, int, int]  # start, index into KINDS, end
@@ -76,51 +79,91 @@ def _unescape(text: str) -> tuple[str, Locate] | None:
 
 
 def _decompress(data: bytes, limit: int) -> bytes | None:
-    """What a gzip, zlib, bzip2 or xz stream holds, at most one byte over ``limit``; else None."""
-    opened = None
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        opened = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        opened = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        opened = lzma.LZMADecompressor()
-    try:
-        return opened and opened.decompress(data, limit + 1)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
+    """What a gzip, zlib, bzip2 or xz file holds, all its members, at most one byte over ``limit``; else None."""
+    opened = b""
+    while data and len(opened) <= limit:
+        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+            member = zlib.decompressobj(47)
+        elif data[:3] == b"BZh":
+            member = bz2.BZ2Decompressor()
+        elif data[:6] == b"\xfd7zXZ\x00":
+            member = lzma.LZMADecompressor()
+        else:
+            break
+        try:
+            opened += member.decompress(data, limit + 1 - len(opened))
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+            break
+        data = member.unused_data
+    return opened or None
+
+
+def _readable(data: bytes) -> tuple[str, str] | None:
+    """Text in UTF-8 or UTF-16 with its encoding, or mostly printable bytes as Latin-1."""
+    if data[1::2].count(0) * 4 > len(data):
+        encodings = ["utf-16-le"]
+    elif data[::2].count(0) * 4 > len(data):
+        encodings = ["utf-16-be"]
+    else:
+        encodings = ["utf-8"]
+    if 10 * len(data.translate(None, PRINTABLE)) <= 3 * len(data):
+        encodings.append("latin-1")
+    for encoding in encodings:
+        try:
+            return data.decode(encoding), encoding
+        except UnicodeDecodeError:
+            continue
+    return None
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        return data.decode("utf-8") or None
-    except UnicodeDecodeError:
-        return None
+def _blocks(text: str) -> Iterator[list[tuple[int, str]]]:
+    """Every run of base64 as its lines with their places; a run goes on while its lines are equally long."""
+    for m in BASE64.finditer(text):
+        lines = [(m.start() + x.start(), x[0]) for x in LINE.finditer(m[0])]
+        block: list[tuple[int, str]] = []
+        for line in lines:
+            if block and (len(block[-1][1]) != len(block[0][1]) or len(line[1]) > len(block[0][1])):
+                yield block
+                block = []
+            block.append(line)
+        yield block
 
 
 def _layers(text: str, limit: int) -> Iterator[tuple[str | None, Locate]]:
     """Every part of a text that decodes; None instead of a layer longer than ``limit``."""
     if ("%" in text or "\\" in text) and (plain := _unescape(text)):
         yield plain
-    for m in BASE64.finditer(text):
-        coded = m[0].rstrip("=").translate(URL_SAFE)
-        coded = coded[: len(coded) - (len(coded) % 4 == 1)]
-        try:
-            data = base64.b64decode(coded + "=" * (-len(coded) % 4))
-        except binascii.Error:
+    for block in _blocks(text):
+        coded = "".join(line for _, line in block).rstrip("=").translate(URL_SAFE)
+        if len(coded) < 16:
             continue
-        begin, finish = m.span()
-        packed = _decompress(data, limit)
-        if packed is not None:
-            whole = lambda start, end, begin=begin, finish=finish: (begin, finish)
-            if len(packed) > limit:
-                yield None, whole
-            elif (plain := _readable(packed)) or (_decompress(packed, limit) is not None):
-                yield plain or base64.b64encode(packed).decode(), whole
-        elif plain := _readable(data):
-            def inside(start: int, end: int, plain=plain, begin=begin, finish=finish) -> tuple[int, int]:
-                first, last = len(plain[:start].encode()), len(plain[:end].encode())
-                return begin + first * 4 // 3, min(finish, begin - (-last * 4 // 3))
-            yield plain, inside
+        starts = list(accumulate((len(line) for _, line in block), initial=0))
+        begin, finish = block[0][0], block[-1][0] + len(block[-1][1])
+        whole = lambda start, end, begin=begin, finish=finish: (begin, finish)
+        # Text before the run, such as a folder's name, may have joined it; it then begins up to three letters later.
+        for skipped in range(4):
+            part = coded[skipped:]
+            part = part[: len(part) - (len(part) % 4 == 1)]
+            data = base64.b64decode(part + "=" * (-len(part) % 4))
+            at = PACKED.search(data)
+            packed = _decompress(data[at.start():] if at else data, limit)
+            if packed is not None:
+                if len(packed) > limit:
+                    yield None, whole
+                else:
+                    found = _readable(packed) if _decompress(packed, limit) is None else None
+                    yield (found[0] if found else base64.b64encode(packed).decode()), whole
+                break
+            if found := _readable(data):
+                def inside(start: int, end: int, plain=found[0], encoding=found[1], skipped=skipped, block=block, starts=starts) -> tuple[int, int]:
+                    def place(letter: int) -> int:
+                        line = bisect_right(starts, letter, hi=len(block)) - 1
+                        return block[line][0] + letter - starts[line]
+
+                    first, last = len(plain[:start].encode(encoding)), len(plain[:end].encode(encoding))
+                    return place(skipped + first * 4 // 3), place(min(starts[-1], skipped - (-last * 4 // 3)) - 1) + 1
+                yield found[0], inside
+                break
 
 
 def _moved(spans: set[Span], place: Locate) -> Iterator[Span]:
