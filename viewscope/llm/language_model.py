@@ -25,7 +25,7 @@ from viewscope.llm.storage import stored
 
 ORDER = 5
 END = b"\xff"  # no byte of UTF-8; stands before and after every text
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 HELD_ENTRIES = 1 << 20
 # Every task gets the words and strings that make up this share of the corpus each.  There can be no more of them
 # than its inverse, and at most about 64 MB of either kind.
@@ -39,7 +39,7 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[list[bytes]]]]:
-    """Rows with their words, a few megabytes at a time."""
+    """Rows with their words, about a megabyte at a time."""
     for batch in batches:
         groups = (batch["text"].str.len().fillna(0).cumsum() // SLICE_BYTES).to_numpy()
         for _, rows in batch.groupby(groups):
