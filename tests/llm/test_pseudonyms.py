@@ -58,3 +58,22 @@ def test_clashing_surrogates_are_drawn_again(spark):
 
 def test_empty_table(spark):
     assert pseudonyms.replace_personal_data(documents(spark, ["a"]).limit(0), key="k").count() == 0
+
+
+def test_ordinary_forms_are_replaced(spark):
+    # Made-up people and numbers.
+    values = ["1-202-555-0143", "202 555 0143", "020 7946 0958", "Ahmed Khan", "Dr. Jane Miller"]
+    docs = documents(spark, [f"so {v}, yes" for v in values] + ["in 2024 we sold 100 200 3000 and 12 345 678 units, Dr says"])
+    texts = [r["text"] for r in pseudonyms.replace_personal_data(docs, key="k").orderBy("doc_id").collect()]
+    assert all(v not in t and t.startswith("so ") and t.endswith(", yes") for v, t in zip(values, texts))
+    assert texts[4].startswith("so Dr. ") and texts[5].startswith("in 2024 we sold 100 200 3000 and")
+
+
+def test_ways_of_writing_one_value_get_one_surrogate(spark):
+    # Made-up people and numbers.
+    pairs = [("Jane.Roe@mail.org", "jane.roe@mail.org"), ("4111 1111 1111 1111", "4111111111111111"), ("+1 202-555-0143", "+12025550143"),
+             ("+44 20 7946 0958", "+442079460958"), ("GB29 NWBK 6016 1331 9268 19", "GB29NWBK60161331926819")]
+    docs = documents(spark, [f"{a} ; {b}" for a, b in pairs])
+    for (a, _), row in zip(pairs, pseudonyms.replace_personal_data(docs, key="k").orderBy("doc_id").collect()):
+        first, second = row["text"].split(" ; ")
+        assert first != a and "".join(c for c in first if c not in " -").lower() == second.lower(), row["text"]

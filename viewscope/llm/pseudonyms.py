@@ -2,7 +2,8 @@
 
 Each value found (an e-mail address, phone or card number, IP address, social
 security number, IBAN or a person's name) gets a surrogate drawn from a keyed
-hash.  Equal values get equal surrogates everywhere, so references stay
+hash.  Equal values get equal surrogates everywhere, also when they are written
+with other blanks, dashes or, in an address, capitals, so references stay
 intact.  Surrogates that clash with each other or with a real value are drawn
 again, so different values stay different.  Everything runs as built-in
 functions on the JVM.
@@ -25,18 +26,29 @@ MALE_NAMES = ("Andreas Antonio Carlos Charles Christopher Daniel David François
               "Klaus Luis Matthew Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang "
               "Александр Алексей Владимир Дмитрий Иван Сергей")
 
+# Titles that say nothing about gender.
+TITLES = "Dr Prof Doctor Professor"
+FEMALE_NAMES += (" Aisha Amina Andrea Angela Camila Catherine Christina Fatima Grace Hannah Helen Jane Kimberly Leila Lisa Margaret Mei Michelle "
+                 "Nancy Natalia Nicole Nina Priya Rachel Rebecca Ruth Sandra Sara Stephanie Victoria Yuki Zainab")
+MALE_NAMES += (" Ahmed Alexander Ali Andrew Anthony Benjamin Brian Carl Diego Edward Eric Fernando Frank George Hassan Henry Hiroshi Ibrahim "
+               "Jack Jason Kevin Lucas Marco Mark Martin Mohamed Mohammed Muhammad Omar Pablo Patrick Raj Samuel Simon Steven Tom Wei Yusuf")
+
+# Country codes of one and two digits; all others have three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 _either = lambda *lists: "|".join(" ".join(lists).split())
 _name = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
 
 # In the order in which they are tried; each begins where a word or number begins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "phone": r"(?<![\p{L}\p{N}.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\p{L}\p{N}])",
+    "phone": r"(?<![\p{L}\p{N}.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+             r"|1[ .-](?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|[2-9]\d{2} [2-9]\d{2} \d{4}|0\d{2,4}[ -]\d{3,4}[ -]\d{3,4}(?![ -]\d))(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\p{N}]|\.\d)",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "card": r"(?<![\p{L}\p{N}])\d{4}(?:\d{9,15}|[ -]\d{4}[ -]\d{4}[ -]\d{4}|[ -]\d{6}[ -]\d{5})(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:{_either(FEMALE_TITLES, MALE_TITLES)})\.? {_name}|(?:{_either(FEMALE_NAMES, MALE_NAMES)}) {_name})(?: {_name})?(?![\p{{L}}\p{{N}}])",
+    "name": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:{_either(FEMALE_TITLES, MALE_TITLES, TITLES)})\.? {_name}|(?:{_either(FEMALE_NAMES, MALE_NAMES)}) {_name})(?: {_name})?(?![\p{{L}}\p{{N}}])",
 }
 # None begins inside a word, so one look back rules out most places in a text for all of them.
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
@@ -47,6 +59,13 @@ def kind_of(value: Column) -> Column:
     return F.coalesce(*[F.when(value.rlike(f"^(?:{p})$"), F.lit(kind)) for kind, p in PATTERNS.items()], F.lit("name"))
 
 
+def identity(value: Column) -> Column:
+    """What ways of writing one value have in common."""
+    kind = kind_of(value)
+    return (F.when(kind == "email", F.lower(value)).when(kind.isin("phone", "ssn", "card", "iban"), F.regexp_replace(value, "[ .()-]", ""))
+             .otherwise(value))
+
+
 def _luhn(value: Column) -> Column:
     """The Luhn sum of a value's digits, modulo 10; 0 for a valid card number."""
     digits = F.split(F.reverse(F.regexp_replace(value, r"\D", "")), "")
@@ -78,22 +97,25 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     def digest(of: Column) -> Column:
         return F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), of), 256)
 
-    whole = digest(F.lower(value))
+    whole = digest(identity(value))
     numbers = F.translate(whole, "abcdef", "271828")
-    fixed = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0))
+    plain = F.regexp_replace(value, "[ .()-]", "")
+    fixed = F.length(F.regexp_extract(plain, COUNTRY, 0))
+    # The place of a letter or digit among those that count, whatever stands between them.
+    place = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i), "[ .()-]", ""))
     redrawn = F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
-        c.rlike("[0-9]") & (i >= fixed), F.substring(numbers, i % 64 + 1, 1)).otherwise(c)), "")
+        c.rlike("[0-9]") & (place(i) >= fixed), F.substring(numbers, place(i) % 64 + 1, 1)).otherwise(c)), "")
     body = F.substring(redrawn, F.lit(1), F.length(redrawn) - 1)
     card = F.concat(body, F.pmod(_luhn(value) - _luhn(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
     octet = lambda i: F.conv(F.substring(whole, 2 * i + 1, 2), 16, 10)
     email = F.concat(F.lower(_syllables(whole, 1, 4, F.lit(False))), F.lit("."), F.substring(numbers, 20, 4), F.lit("@"),
                      F.lower(_syllables(whole, 30, 3, F.lit(False))), F.lit(".example.com"))
-    letters = F.translate(F.upper(digest(value)), "0123456789", "GHJKLMNPRS")
+    letters = F.translate(F.upper(digest(plain)), "0123456789", "GHJKLMNPRS")
     iban = F.array_join(F.transform(F.split(redrawn, ""), lambda c, i: F.when(
-        c.rlike("[A-Z]") & (i >= 2), F.substring(letters, i + 1, 1)).otherwise(c)), "")
+        c.rlike("[A-Z]") & (i >= 2), F.substring(letters, place(i) + 1, 1)).otherwise(c)), "")
 
     cyrillic = value.rlike(r"\p{IsCyrillic}")
-    female = value.rlike(rf"^(?:{_either(FEMALE_TITLES, FEMALE_NAMES)})(?![\p{{L}}])")
+    female = value.rlike(rf"^(?:(?:{_either(TITLES)})\.? )?(?:{_either(FEMALE_TITLES, FEMALE_NAMES)})(?![\p{{L}}])")
 
     def word(part: Column, i: Column) -> Column:
         drawn = digest(part)
@@ -101,7 +123,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
                          .otherwise(F.when(female, F.lit("na")).otherwise(F.lit("n"))))
         family = F.concat(_syllables(drawn, 20, 4, cyrillic), F.when(cyrillic, F.when(female, F.lit("ова")).otherwise(F.lit("ов")))
                           .otherwise(F.lit("s")))
-        title = part.rlike(rf"^(?:{_either(FEMALE_TITLES, MALE_TITLES)})\.?$")
+        title = part.rlike(rf"^(?:{_either(FEMALE_TITLES, MALE_TITLES, TITLES)})\.?$")
         return F.when(title & (i == 0), part).when((i == 0) | part.rlike(rf"^(?:{_either(FEMALE_NAMES, MALE_NAMES)})$"),
                                                    given).otherwise(family)
 
@@ -111,13 +133,14 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
 
 
 def redraw_clashes(values: DataFrame, key: str) -> DataFrame:
-    """``(value, surrogate)`` of the values whose first surrogate was already taken.
+    """``(identity, attempt)`` of the values whose first surrogate was already taken, with the attempt that wasn't.
 
-    ``values`` holds each value once.  Of values with the same surrogate the
-    least keeps it.  A surrogate that is itself a real value is never kept.
+    All ways of writing a value stand and fall together.  Of values with the
+    same surrogate the least keeps it.  A surrogate that is itself a real value
+    is never kept.
     """
-    drawn = stored(values.select("value", surrogate(F.col("value"), key, F.lit(0)).alias("surrogate"), F.lit(0).alias("attempt")),
-                   "surrogates")
+    drawn = stored(values.groupBy(identity(F.col("value")).alias("value")).agg(F.min("value").alias("written")).select(
+        "value", "written", identity(surrogate(F.col("written"), key, F.lit(0))).alias("surrogate"), F.lit(0).alias("attempt")), "surrogates")
     while True:
         keepers = drawn.groupBy("surrogate").agg(F.min(F.struct("attempt", "value"))["value"].alias("keeper"), F.count("*").alias("n"))
         shared = keepers.where("n > 1").select("surrogate", "keeper")
@@ -126,11 +149,12 @@ def redraw_clashes(values: DataFrame, key: str) -> DataFrame:
         taken = stored(shared.unionByName(real).groupBy("surrogate").agg(
             F.when(F.count("keeper") == F.count("*"), F.min("keeper")).alias("keeper")), "clashes")
         if taken.isEmpty():
-            return drawn.where("attempt > 0").select("value", "surrogate")
+            return drawn.where("attempt > 0").select(F.col("value").alias("identity"), "attempt")
         again = F.col("keeper").isNull() | (F.col("keeper") != F.col("value"))
         clash = F.col("taken").isNotNull() & again
         drawn = stored(drawn.join(taken.withColumn("taken", F.lit(True)), "surrogate", "left").select(
-            "value", F.when(clash, surrogate(F.col("value"), key, F.col("attempt") + 1)).otherwise(F.col("surrogate")).alias("surrogate"),
+            "value", "written", F.when(clash, identity(surrogate(F.col("written"), key, F.col("attempt") + 1)))
+            .otherwise(F.col("surrogate")).alias("surrogate"),
             F.when(clash, F.col("attempt") + 1).otherwise(F.col("attempt")).alias("attempt")), "surrogates")
 
 
@@ -146,13 +170,14 @@ def replace_personal_data(docs: DataFrame, *, key: str, id_col: str = "doc_id",
                        F.col(text_col).alias("text"), F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0)).alias("found"))
     holders = stored(rows.select("id", F.explode(F.array_distinct("found")).alias("value")), "personal-data")
     redrawn = stored(redraw_clashes(holders.select("value").distinct(), key), "redrawn")
-    others = F.lit(None).cast("map<string,string>")
+    others = F.lit(None).cast("map<string,int>")
     if not redrawn.isEmpty():
-        by_doc = stored(holders.distinct().join(redrawn, "value").groupBy(F.col("id").alias("holder")).agg(
-            F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("others")), "redrawn-by-document")
+        known = holders.distinct().withColumn("identity", identity(F.col("value")))
+        by_doc = stored(known.join(redrawn, "identity").groupBy(F.col("id").alias("holder")).agg(
+            F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("others")), "redrawn-by-document")
         rows = rows.join(by_doc, rows["id"].eqNullSafe(by_doc["holder"]), "left")
         others = F.col("others")
-    drawn = F.transform("found", lambda v: F.coalesce(F.try_element_at(others, v), surrogate(v, key, F.lit(0))))
+    drawn = F.transform("found", lambda v: surrogate(v, key, F.coalesce(F.try_element_at(others, v), F.lit(0))))
     rows = rows.select("row", "text", "found", F.when(F.size("found") > 0, drawn).alias("drawn"))
     gaps = F.split("text", ANY, -1)
     replaced = F.array_join(F.zip_with(gaps, "drawn", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
