@@ -59,9 +59,17 @@ def kind_of(value: Column) -> Column:
     return F.coalesce(*[F.when(value.rlike(f"^(?:{p})$"), F.lit(kind)) for kind, p in PATTERNS.items()], F.lit("name"))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def identity(value: Column) -> Column:
     """What ways of writing one value have in common."""
-    kind = kind_of(value)
+    return _once(value, lambda v: _once(kind_of(v), lambda kind: _identity(v, kind)))
+
+
+def _identity(value: Column, kind: Column) -> Column:
     return (F.when(kind == "email", F.lower(value)).when(kind.isin("phone", "ssn", "card", "iban"), F.regexp_replace(value, "[ .()-]", ""))
              .otherwise(value))
 
@@ -92,12 +100,14 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     script and number of words.  A surname has one surrogate whether it
     follows a title or a first name.
     """
-    kind = kind_of(value)
-
     def digest(of: Column) -> Column:
         return F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), of), 256)
 
-    whole = digest(identity(value))
+    return _once(value, lambda v: _once(kind_of(v), lambda kind: _once(
+        digest(_identity(v, kind)), lambda whole: _drawn(v, kind, whole, digest))))
+
+
+def _drawn(value: Column, kind: Column, whole: Column, digest) -> Column:
     numbers = F.translate(whole, "abcdef", "271828")
     plain = F.regexp_replace(value, "[ .()-]", "")
     fixed = F.length(F.regexp_extract(plain, COUNTRY, 0))
