@@ -1,5 +1,7 @@
 """Benchmark passages are found whole, edited and reordered in part, and nothing else is."""
 
+import random
+
 from tests.llm.rows import documents, prose
 from viewscope.llm import decontaminate as d
 
@@ -38,3 +40,27 @@ def test_short_items_in_long_documents(spark):
     texts = [f"{prose(i, 301 + i)} {item} {prose(100 + i, 400)}" for i, item in enumerate(items)] + [prose(500, 3000)]
     found = {(r["doc_id"], r["item_id"], r["start_word"]) for r in d.find_leaks(documents(spark, texts), benchmark).collect()}
     assert found == {(i, i, 301 + i) for i in range(60)}
+
+
+def test_items_with_two_words_in_five_changed(spark, monkeypatch):
+    monkeypatch.setattr(d, "BENCHMARK_CHARS", 4000)  # three passes
+    items = [prose(3000 + i, 15 + i % 40) for i in range(60)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = []
+    for i, item in enumerate(items):
+        words = item.split()
+        for at in random.Random(i).sample(range(len(words)), 2 * len(words) // 5):
+            words[at] = prose(i * 100 + at, 1)
+        texts.append(f"{prose(i, 50 + i)} {' '.join(words)} {prose(100 + i, 80)}")
+    texts += [prose(900 + i, 300) for i in range(40)]
+    found = {(r["doc_id"], r["item_id"]) for r in d.find_leaks(documents(spark, texts), benchmark).collect()}
+    right = {(i, i) for i in range(60)}
+    assert found <= right and len(found) >= 54
+
+
+def test_text_longer_than_a_stretch(spark):
+    item = prose(1, 30)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [f"{prose(2, before)} {item} {prose(3, 9000)}" for before in (d.WORDS_AT_ONCE - 15, d.WORDS_AT_ONCE, 2 * d.WORDS_AT_ONCE - 29)]
+    starts = [r["start_word"] for r in d.find_leaks(documents(spark, texts), benchmark).orderBy("doc_id").collect()]
+    assert starts == [d.WORDS_AT_ONCE - 15, d.WORDS_AT_ONCE, 2 * d.WORDS_AT_ONCE - 29]

@@ -2,14 +2,12 @@
 
 Benchmark passages become TF-IDF vectors, with word rarity counted over all
 documents, and a randomised singular value decomposition gives their latent
-space.  A passage is compared there with windows of its own length, so that
-short ones count as much as long ones.  Passages that come close are checked
-word by word: their longest common subsequence with the text must cover most
-of them, and the end of the passage, which holds a question's answer, must be
-there too.
-
-A text that covers most of a passage has at least one of its rarest words, so
-windows are laid only where such a word stands, in line with the passage.
+space.  Windows slide over every text, as long as the passages they are
+compared with, and each window nominates the passages close to it in that
+space.  Nominated passages are checked word by word: their longest common
+subsequence with the text must cover half of them, and part of the passage's
+end, which holds a question's answer, must be there too.  So passages are also
+found when many of their words were changed.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +26,9 @@ from pyspark.sql import functions as F
 from viewscope.llm.licenses import TO_WORDS
 
 PASSAGE_WORDS = 64
+BENCHMARK_CHARS = 1_000_000  # of items sought in one pass over the documents
+WORDS_AT_ONCE = 8192
+WINDOWS_AT_ONCE = 512
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -47,15 +49,14 @@ def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - free.bit_count()
 
 
-def direction(columns: list[int] | np.ndarray, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Where words point in latent space, as a vector of length 1.
+@dataclass
+class SizeClass:
+    """Passages of similar length, which share their windows."""
 
-    The length is taken after the projection, so equal words have cosine 1
-    however little of them the space holds.
-    """
-    where, count = np.unique(columns, return_counts=True)
-    vector = (count * rarity[where]) @ basis[where]
-    return vector / max(np.linalg.norm(vector), 1e-12)
+    passages: np.ndarray
+    window: int
+    step: int
+    least_length: float  # of their vectors in latent space
 
 
 @dataclass
@@ -65,48 +66,90 @@ class PassageSpace:
     items: list
     words: list[list[bytes]]
     column: dict[bytes, int]
-    rarity: np.ndarray  # by column
-    basis: np.ndarray
-    latent: np.ndarray  # one row of length 1 per passage
+    places: np.ndarray  # in latent space, by column, weighted by rarity
     least_overlap: float
 
     def __post_init__(self) -> None:
-        self.distinct = [frozenset(x) for x in self.words]
-        self.may_lack = [len(x) - max(1, math.ceil(self.least_overlap * len(x) - 1e-9)) for x in self.words]
-        self.anchors: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        self.reach = np.linalg.norm(self.places, axis=1)
+        vectors = np.array([self.places[[self.column[w] for w in x]].sum(axis=0) for x in self.words], dtype=np.float32)
+        self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6) if self.words else np.zeros(0)
+        self.directions = vectors / self.lengths[:, None] if self.words else vectors
+        by_size: dict[int, list[int]] = defaultdict(list)
         for p, x in enumerate(self.words):
-            rarest = sorted(range(len(x)), key=lambda i: (-self.rarity[self.column[x[i]]], x[i], i))
-            for i in rarest[:self.may_lack[p] + 1]:
-                self.anchors[x[i]].append((p, i))
+            by_size[int(math.log(len(x), 1.5) + 1e-9)].append(p)
+        self.classes = []
+        for members in by_size.values():
+            sizes = [len(self.words[p]) for p in members]
+            step = max(1, min(sizes) // 4)
+            self.classes.append(SizeClass(np.array(members), max(sizes) + step - 1, step, self.lengths[members].min()))
+
+    def nominated(self, columns: np.ndarray, least_cosine: float) -> Iterator[tuple[int, int, int]]:
+        """``(passage, start, end)`` of windows close to a passage; ``columns`` holds -1 for unknown words.
+
+        A window shorter in latent space than the passage is measured as if
+        it had the passage's length, so one shared word isn't enough.  No
+        vector is longer than its words' vectors laid end to end: windows
+        where even that is too short are passed over.
+        """
+        known = columns[columns >= 0]
+        before = np.concatenate([[0], np.cumsum(columns >= 0)])
+        reach = np.concatenate([[0], np.cumsum(self.reach[known])])
+        sums = None
+        for group in self.classes:
+            starts = np.arange(0, len(columns), group.step)
+            ends = np.minimum(starts + group.window, len(columns))
+            first, last = before[starts], before[ends]
+            near = np.flatnonzero(reach[last] - reach[first] >= 0.999 * least_cosine * group.least_length)
+            if len(near) and sums is None:
+                sums = np.concatenate([np.zeros_like(self.places[:1]), np.cumsum(self.places[known], axis=0)])
+            for part in np.split(near, range(WINDOWS_AT_ONCE, len(near), WINDOWS_AT_ONCE)):
+                vectors = sums[last[part]] - sums[first[part]] if len(part) else np.zeros((0, self.places.shape[1]))
+                length = np.linalg.norm(vectors, axis=1)
+                cosine = vectors @ self.directions[group.passages].T / np.maximum(length[:, None], self.lengths[group.passages])
+                for w, p in zip(*np.nonzero(cosine >= least_cosine)):
+                    yield int(group.passages[p]), int(starts[part[w]]), int(ends[part[w]])
 
     def leaks(self, text: str | None, least_cosine: float) -> list[tuple]:
         """``(item, cosine, overlap, start word)`` of each item found, at its best place."""
         words = words_of(text)
-        anchors = self.anchors
-        places = {(p, max(0, at - i)) for at, word in enumerate(words) if word in anchors for p, i in anchors[word]}
+        columns = np.fromiter((self.column.get(w, -1) for w in words), np.int64, len(words))
+        longest = max((group.window for group in self.classes), default=0)
         best: dict[int, tuple] = {}
-        for p, at in sorted(places):
-            if p in best and best[p][:2] == (1.0, 1.0):
-                continue
-            passage = self.words[p]
-            size = len(passage)
-            region = words[max(0, at - size):at + 2 * size]
-            if len(self.distinct[p]) - len(self.distinct[p].intersection(region)) > self.may_lack[p]:
-                continue
-            overlap = common_subsequence(passage, region) / size
-            answer = passage[-max(1, size // 4):]
-            if overlap < self.least_overlap or 2 * common_subsequence(answer, region) < len(answer):
-                continue
-            window = [self.column[w] for w in words[at:at + size] if w in self.column]
-            cosine = round(float(self.latent[p] @ direction(window, self.rarity, self.basis)), 6) if window else 0.0
-            if cosine >= least_cosine:
-                found = (overlap, cosine, -at)
-                best[p] = max(best.get(p, found), found)
+        checked = set()
+        for base in range(0, len(words), WORDS_AT_ONCE):
+            for p, start, end in self.nominated(columns[base:base + WORDS_AT_ONCE + longest], least_cosine):
+                at = self.aligned(p, words, base + start, base + end)
+                if (p, at) not in checked:
+                    checked.add((p, at))
+                    if found := self.confirmed(p, words, columns, at):
+                        best[p] = max(best.get(p, found), found)
         by_item: dict = {}
         for p, found in best.items():
             by_item[self.items[p]] = max(by_item.get(self.items[p], found), found)
         return [(item, cosine, overlap, -at) for item, (overlap, cosine, at) in sorted(by_item.items())]
 
+    def aligned(self, p: int, words: list[bytes], start: int, end: int) -> int:
+        """Where the passage would begin for most of its words to meet their equals in the window."""
+        places = defaultdict(list)
+        for i, word in enumerate(self.words[p]):
+            places[word].append(i)
+        votes = Counter(at - i for at in range(start, end) for i in places.get(words[at], ()))
+        return max(0, min(votes, key=lambda at: (-votes[at], at), default=start))
+
+    def confirmed(self, p: int, words: list[bytes], columns: np.ndarray, at: int) -> tuple | None:
+        """``(overlap, cosine, -at)`` if enough of the passage stands around ``at``, its end included."""
+        passage = self.words[p]
+        size = len(passage)
+        region = words[max(0, at - size // 2):at + size + size // 2]
+        overlap = common_subsequence(passage, region) / size
+        answer = passage[-max(1, size // 4):]
+        if overlap < self.least_overlap or 4 * common_subsequence(answer, region) < len(answer):
+            return None
+        window = columns[at:at + size]
+        vector = self.places[window[window >= 0]].sum(axis=0)
+        cosine = float(self.directions[p] @ vector) / max(float(np.linalg.norm(vector)), 1e-6)
+        return overlap, round(cosine, 6), -at
+
 
 def document_frequency(docs: DataFrame, vocabulary: set[bytes], text_col: str) -> tuple[dict[bytes, int], int]:
     """In how many rows each word occurs, and how many rows there are."""
@@ -171,27 +214,38 @@ def passage_space(docs: DataFrame, benchmark: DataFrame, *, text_col: str, item_
     words = [[bytes(w) for w in x] for x in table["words"]]
     column = {w: i for i, w in enumerate(sorted({w for x in words for w in x}))}
     if not column:
-        return PassageSpace([], [], {}, np.zeros(0), np.zeros((0, 0)), np.zeros((0, 0)), least_overlap)
+        return PassageSpace([], [], {}, np.zeros((0, 0)), least_overlap)
     seen, n = document_frequency(docs, set(column), text_col)
     rarity = np.array([math.log((n + 2) / (seen.get(w, 0) + 1)) for w in column])
     rank = min(max(rank, 8 * math.isqrt(len(words))), len(words), len(column))
     basis = randomised_basis(passages, column, rarity, rank)
-    latent = np.array([direction([column[w] for w in x], rarity, basis) for x in words])
-    return PassageSpace(table["item"].tolist(), words, column, rarity, basis, latent, least_overlap)
+    return PassageSpace(table["item"].tolist(), words, column, (rarity[:, None] * basis).astype(np.float32), least_overlap)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", rank: int = 256, least_cosine: float = 0.35,
-               least_overlap: float = 0.7) -> DataFrame:
+               item_col: str = "item_id", item_text_col: str = "text", rank: int = 256, least_cosine: float = 0.25,
+               least_overlap: float = 0.5) -> DataFrame:
     """``(doc_id, item_id, cosine, overlap, start_word)`` for every document and benchmark item it contains.
 
     ``overlap`` is the part of the passage's words that stand in the document
-    in the same order.  Benchmark sets are held in memory by every task; long
-    items count as passages of about 64 words.  The latent space has ``rank``
-    directions, and more for benchmarks of over a thousand passages.  Null and empty texts and
-    items match nothing.  Repeated document rows each appear, repeated items
+    in the same order.  Long items count as passages of about 64 words.  The
+    latent space has ``rank`` directions, and more for benchmarks of over a
+    thousand passages.  Tasks hold about a million characters of the benchmark
+    at a time; a larger one is sought in several passes over the documents.
+    Null and empty texts and items match nothing, and very long texts are
+    read in stretches.  Repeated document rows each appear, repeated items
     once.  Other columns are not read.
     """
+    size = benchmark.agg(F.sum(F.length(item_text_col))).first()[0] or 0
+    passes = max(1, math.ceil(size / BENCHMARK_CHARS))
+    parts = [benchmark.where(F.pmod(F.xxhash64(item_col), F.lit(passes)) == i) for i in range(passes)]
+    names = {"id_col": id_col, "text_col": text_col, "item_col": item_col, "item_text_col": item_text_col}
+    return reduce(DataFrame.unionAll, [_find_leaks(docs, part, **names, rank=rank, least_cosine=least_cosine,
+                                                   least_overlap=least_overlap) for part in parts])
+
+
+def _find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str, text_col: str, item_col: str, item_text_col: str,
+                rank: int, least_cosine: float, least_overlap: float) -> DataFrame:
     space = docs.sparkSession.sparkContext.broadcast(passage_space(
         docs, benchmark, text_col=text_col, item_col=item_col, item_text_col=item_text_col, rank=rank,
         least_overlap=least_overlap))
