@@ -17,6 +17,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ PASSAGE_WORDS = 64
 BENCHMARK_CHARS = 1_000_000  # of items sought in one pass over the documents
 WORDS_AT_ONCE = 8192
 WINDOWS_AT_ONCE = 512
+PASSAGES_AT_ONCE = 512
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -57,6 +59,7 @@ class SizeClass:
     window: int
     step: int
     least_length: float  # of their vectors in latent space
+    pull: np.ndarray  # by column: how far a word can bring a window towards any of these passages
 
 
 @dataclass
@@ -70,7 +73,6 @@ class PassageSpace:
     least_overlap: float
 
     def __post_init__(self) -> None:
-        self.reach = np.linalg.norm(self.places, axis=1)
         vectors = np.array([self.places[[self.column[w] for w in x]].sum(axis=0) for x in self.words], dtype=np.float32)
         self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6) if self.words else np.zeros(0)
         self.directions = vectors / self.lengths[:, None] if self.words else vectors
@@ -81,38 +83,46 @@ class PassageSpace:
         for members in by_size.values():
             sizes = [len(self.words[p]) for p in members]
             step = max(1, min(sizes) // 4)
-            self.classes.append(SizeClass(np.array(members), max(sizes) + step - 1, step, self.lengths[members].min()))
+            pull = np.zeros(len(self.places), np.float32)
+            for part in range(0, len(members), PASSAGES_AT_ONCE):
+                towards = self.places @ self.directions[members[part:part + PASSAGES_AT_ONCE]].T
+                pull = np.maximum(pull, towards.max(axis=1))
+            self.classes.append(SizeClass(np.array(members), max(sizes) + step - 1, step, self.lengths[members].min(), pull))
 
     def nominated(self, columns: np.ndarray, least_cosine: float) -> Iterator[tuple[int, int, int]]:
         """``(passage, start, end)`` of windows close to a passage; ``columns`` holds -1 for unknown words.
 
         A window shorter in latent space than the passage is measured as if
-        it had the passage's length, so one shared word isn't enough.  No
-        vector is longer than its words' vectors laid end to end: windows
-        where even that is too short are passed over.
+        it had the passage's length, so one shared word isn't enough.  Windows
+        whose words could not reach that far, each taken towards the passage
+        it favours most, need no vector.
         """
         known = columns[columns >= 0]
         before = np.concatenate([[0], np.cumsum(columns >= 0)])
-        reach = np.concatenate([[0], np.cumsum(self.reach[known])])
         sums = None
         for group in self.classes:
             starts = np.arange(0, len(columns), group.step)
             ends = np.minimum(starts + group.window, len(columns))
             first, last = before[starts], before[ends]
-            near = np.flatnonzero(reach[last] - reach[first] >= 0.999 * least_cosine * group.least_length)
+            pull = np.concatenate([[0], np.cumsum(group.pull[known], dtype=float)])
+            near = np.flatnonzero(pull[last] - pull[first] >= 0.999 * least_cosine * group.least_length)
             if len(near) and sums is None:
                 sums = np.concatenate([np.zeros_like(self.places[:1]), np.cumsum(self.places[known], axis=0)])
-            for part in np.split(near, range(WINDOWS_AT_ONCE, len(near), WINDOWS_AT_ONCE)):
-                vectors = sums[last[part]] - sums[first[part]] if len(part) else np.zeros((0, self.places.shape[1]))
+            for i in range(0, len(near), WINDOWS_AT_ONCE):
+                part = near[i:i + WINDOWS_AT_ONCE]
+                vectors = sums[last[part]] - sums[first[part]]
+                towards = vectors @ self.directions[group.passages].T
                 length = np.linalg.norm(vectors, axis=1)
-                cosine = vectors @ self.directions[group.passages].T / np.maximum(length[:, None], self.lengths[group.passages])
-                for w, p in zip(*np.nonzero(cosine >= least_cosine)):
-                    yield int(group.passages[p]), int(starts[part[w]]), int(ends[part[w]])
+                close = np.flatnonzero(towards.max(axis=1) >= least_cosine * np.maximum(length, group.least_length))
+                needed = least_cosine * np.maximum(length[close, None], self.lengths[group.passages])
+                for w, p in zip(*np.nonzero(towards[close] >= needed)):
+                    window = part[close[w]]
+                    yield int(group.passages[p]), int(starts[window]), int(ends[window])
 
     def leaks(self, text: str | None, least_cosine: float) -> list[tuple]:
         """``(item, cosine, overlap, start word)`` of each item found, at its best place."""
         words = words_of(text)
-        columns = np.fromiter((self.column.get(w, -1) for w in words), np.int64, len(words))
+        columns = np.fromiter(map(self.column.get, words, repeat(-1)), np.int64, len(words))
         longest = max((group.window for group in self.classes), default=0)
         best: dict[int, tuple] = {}
         checked = set()
