@@ -10,7 +10,7 @@ import pytest
 from tests.landing import games_frame, snapshot_row, snapshots_frame, write_landing
 from viewscope.operators import matching
 from viewscope.operators.pages import bound_pages
-from viewscope.plans import comparison
+from viewscope.plans import comparison, history
 from viewscope.sources import landing
 
 T0 = dt.datetime(2024, 3, 1, 12)
@@ -93,3 +93,13 @@ def test_pages_are_chosen_without_ordering_their_data(spark, sf_small):
 
     ordered = windows(bound_pages(landing.stream_pages(spark, sf_small))._jdf.queryExecution().optimizedPlan())
     assert ordered and all("data#" not in w.output().toString() for w in ordered)
+
+
+def test_day_totals_grow_as_rows_land(spark, scratch):
+    row = lambda id_, viewers, days: snapshot_row(id=id_, viewer_count=viewers, snapshot_ts=T0, landed_at=after(days=days))
+    rows = [row("a", 10, 0), row("a", 10, 0), row("b", None, 0), row("a", 7, 1), row("b", 20, 2), row("a", 15, 2), row("c", 5, 2),
+            snapshot_row(id="a", viewer_count=None, snapshot_ts=after(days=1), landed_at=after(days=1))]
+    write_landing(scratch, stream_snapshots=snapshots_frame(spark, rows))
+    found = history.daily_totals_as_known(spark, scratch).orderBy("day", "known_on").collect()
+    assert [(r["day"].day, r["known_on"].day, r["broadcasts"], r["total_viewers"], r["share"]) for r in found] == [
+        (1, 1, 2, 10, 0.25), (1, 2, 2, 10, 0.25), (1, 3, 3, 40, 1.0), (2, 2, 1, 0, None)]

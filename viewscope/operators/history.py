@@ -180,3 +180,28 @@ def snapshot_churn(rows: DataFrame) -> DataFrame:
                 .select("snapshot_ts", "prev_snapshot_ts",
                         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                           for c in ["live", "appeared", "disappeared", "stayed"]]))
+
+
+def totals_as_known(rows: DataFrame) -> DataFrame:
+    """Per UTC day of polls and day of landing: the day's broadcasts and audience as known by then.
+
+    A later copy of a broadcast's poll adds only what it exceeds the earlier
+    ones by, so each landing day is worked out from its own new rows, and the
+    running totals go over one row per landing day.
+    """
+    landed = (rows.withColumns({"day": vf.utc_date("snapshot_ts"), "known_on": vf.utc_date("landed_at")})
+                  .groupBy("day", "known_on", *POLL_KEY).agg(F.max("viewer_count").alias("viewer_count")))
+    earlier = Window.partitionBy("day", *POLL_KEY).orderBy("known_on")
+    known = F.max("viewer_count").over(earlier)
+    before = F.max("viewer_count").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    viewers = landed.select("day", "known_on", (F.coalesce(known, F.lit(0)) - F.coalesce(before, F.lit(0))).alias("viewers"),
+                            F.lit(0).alias("broadcasts"))
+    first_seen = landed.groupBy("day", "id").agg(F.min("known_on").alias("known_on")).select(
+        "day", "known_on", F.lit(0).cast("long").alias("viewers"), F.lit(1).alias("broadcasts"))
+    added = viewers.unionByName(first_seen).groupBy("day", "known_on").agg(
+        F.sum("broadcasts").alias("broadcasts"), F.sum("viewers").alias("viewers"))
+    by_then = Window.partitionBy("day").orderBy("known_on")
+    totals = added.select("day", "known_on", F.sum("broadcasts").over(by_then).alias("broadcasts"),
+                          F.sum("viewers").over(by_then).alias("total_viewers"), F.sum("viewers").over(Window.partitionBy("day")).alias("final"))
+    return totals.select("day", "known_on", "broadcasts", "total_viewers",
+                         F.when(F.col("final") != 0, F.col("total_viewers") / F.col("final")).alias("share"))

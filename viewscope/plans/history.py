@@ -110,3 +110,8 @@ def fill_missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which game broadcasters turn to next."""
     return tl.game_moves(_snapshots(spark, data_dir, "user_id", "id", "snapshot_ts", "game_id"))
+
+
+def daily_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's broadcasts and audience grew as late rows landed, as shares of its final figures."""
+    return hist.totals_as_known(_snapshots(spark, data_dir, "snapshot_ts", "id", "viewer_count", "landed_at"))
