@@ -63,6 +63,23 @@ def test_an_anchor_with_many_pieces_spreads_over_shards():
         assert np.frombuffer(piece, np.uint8)[~gone].tobytes() == kept
 
 
+def test_common_anchors_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(r, "COMMON", 1)
+    passage = prose(20, 60)
+    shared = [prose(i, i % 9) + passage[i % 5 * 7:] + prose(i // 2 + 100, 12) for i in range(40)]
+    rows = [*texts(), *shared, *shared[:3], (passage + "|") * 3]
+    found = {x["doc_id"]: x for x in r.remove_repeated(documents(spark, rows), length=64).collect()}
+    for i, (size, kept) in enumerate(expected(rows, 64)):
+        assert (found[i]["n_bytes"], bytes(found[i]["kept"])) == (size, kept), i
+
+
+def test_ranges_of_a_common_anchor_hold_each_start_once():
+    data = (prose(30, 90) + "ab" * 100).encode()
+    keys = set(r.anchors(data, 64)[2].tolist())
+    starts = [i for first, last, _, _ in r._ranges(data, 64, keys) for i in range(first, last + 1)]
+    assert sorted(starts) == list(range(len(data) - 63))
+
+
 def test_marks_between_pieces_never_count_as_text():
     string = "a" + prose(999, 40)[:99]
     pieces = [string, *(prose(i, 20) for i in range(1, ord("a") + 1)), string[1:]]

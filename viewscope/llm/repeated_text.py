@@ -4,8 +4,12 @@ Every string of ``length`` bytes picks the least hash among its short grams
 as its anchor.  Equal strings pick equal anchors, so strings around anchors
 that occur once need no further look.  The rest are dealt out by anchor into
 shards.  Each shard sorts its suffixes into a suffix array, and common
-prefixes of neighbours show which strings repeat.  An anchor with more text
-than one shard holds gets several, merged by binary search.
+prefixes of neighbours show which strings repeat.  Anchors with more text
+than one shard holds get several, merged by binary search.
+
+An anchor that very many places share would keep one task busy.  Its strings
+are dealt out again by the text around the anchor, first in short ranges of
+starts and then one by one, and compared by 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +27,14 @@ from viewscope.llm.storage import stored
 GRAM = 32
 SHARD_BYTES = 1 << 21  # positions fit in 21 bits, so two ranks and a position fit in one integer
 BITS = 21
+COMMON = 4096  # an anchor with more places than this is dealt out over many tasks
+STEP = 24  # starts in one range of such an anchor's strings; shorter than any string
 
 
-def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(first, last, key)``: runs of string starts that share an anchor, and the anchor's hash."""
+def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(first, last, key, place)``: runs of string starts that share an anchor, the anchor's hash and its place."""
     if len(data) < length:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 4
     grams = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
     for size in (1, 2, 4, 8, 16):
         grams = grams[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + grams[size:]
@@ -43,7 +50,7 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         least = np.minimum(least[:size - window], least[window - size:])
     place = (low - (least & low)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    return first, np.r_[first[1:], len(place)] - 1, grams[place[first]].view(np.int64)
+    return first, np.r_[first[1:], len(place)] - 1, grams[place[first]].view(np.int64), place[first]
 
 
 def suffix_array(data: bytes) -> np.ndarray:
@@ -197,6 +204,65 @@ def _solve(groups: list[tuple[int, dict[bytes, list]]], length: int) -> Iterator
                     yield a, b, begin + start, begin + end
 
 
+def _halves(data: bytes) -> tuple[int, int]:
+    """A 128-bit hash as two signed longs."""
+    digest = xxhash.xxh3_128_digest(data)
+    return int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True)
+
+
+def _ranges(data: bytes, length: int, keys: set[int]) -> Iterator[tuple[int, int, int, int]]:
+    """``(first, last, core, whole)`` for short ranges of the string starts that the anchors ``keys`` have.
+
+    Ranges are counted from the anchor, so equal strings lie in equal ranges.
+    ``core`` is the hash of the text that all strings of a range contain,
+    ``whole`` that of all the text they cover.
+    """
+    for first, last, key, place in zip(*(x.tolist() for x in anchors(data, length))):
+        if key in keys:
+            for i in range((place - last) // STEP, (place - first) // STEP + 1):
+                end, begin = place - i * STEP, place - i * STEP - STEP + 1
+                low, high = max(begin, first), min(end, last)
+                yield low, high, _halves(data[end:begin + length])[0] ^ i, _halves(data[low:high + length])[1]
+
+
+def _spans_of_common(rows: DataFrame, runs: DataFrame, common: DataFrame, length: int) -> DataFrame:
+    """Repeated ranges ``(a, b, start, end)`` around the anchors ``common``, however many places have one.
+
+    Each step hashes texts inside their tasks and counts equal hashes, which
+    Spark combines before it shuffles.  Only one of each kind of range whose
+    core has several kinds is looked at string by string.
+    """
+    holders = stored(runs.join(common, "key").groupBy("a", "b").agg(F.collect_set("key").alias("keys")), "common-anchors")
+
+    def cut_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for a, b, data, keys in zip(batch["a"], batch["b"], batch["data"], batch["keys"]):
+                found = pd.DataFrame(list(_ranges(data, length, set(keys.tolist()))), columns=["first", "last", "core", "whole"])
+                yield found.assign(a=a, b=b)
+
+    ranges = stored(rows.select("a", "b", "data").join(holders, ["a", "b"]).mapInPandas(
+        cut_ranges, "first int, last int, core long, whole long, a long, b int"), "ranges")
+    kinds = stored(ranges.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("a", "b", "first", "last")).alias("one")),
+                   "kinds-of-range")
+    several = kinds.groupBy("core").agg(F.count("*").alias("n_kinds")).where("n_kinds > 1").select("core")
+    single = kinds.join(several, "core").groupBy("one.a", "one.b").agg(F.collect_set(F.struct("one.first", "one.last")).alias("ranges"))
+
+    def cut_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for a, b, data, found in zip(batch["a"], batch["b"], batch["data"], batch["ranges"]):
+                starts = [i for x in found for i in range(x["first"], x["last"] + 1)]
+                hashes = [_halves(data[i:i + length]) for i in starts]
+                yield pd.DataFrame({"a": a, "b": b, "first": starts, "core": [h for h, _ in hashes], "whole": [h for _, h in hashes]})
+
+    strings = stored(rows.select("a", "b", "data").join(single, ["a", "b"]).mapInPandas(
+        cut_strings, "a long, b int, first int, core long, whole long"), "strings")
+    twice = strings.groupBy("core", "whole").agg(F.count("*").alias("n"))
+    covered = [ranges.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]),
+               strings.withColumn("last", F.col("first")).join(twice.where("n > 1"), ["core", "whole"])]
+    start_end = [F.col("first").alias("start"), (F.col("last") + length).alias("end")]
+    return covered[0].select("a", "b", *start_end).union(covered[1].select("a", "b", *start_end))
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):
@@ -233,8 +299,9 @@ def remove_repeated(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     runs = stored(rows.select("a", "b", "data").mapInPandas(find_anchors, "a long, b int, first int, last int, key long"), "anchors")
     # Stored, so that the join below can split a key that many rows have.
-    repeated = stored(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-anchors")
-    by_row = runs.join(repeated, "key").groupBy("a", "b").agg(F.collect_set(F.struct("first", "last", "key")).alias("runs"))
+    repeated = stored(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
+    in_common = _spans_of_common(rows, runs, repeated.where(F.col("n") > COMMON).select("key"), length)
+    by_row = runs.join(repeated.where(F.col("n") <= COMMON).select("key"), "key").groupBy("a", "b").agg(F.collect_set(F.struct("first", "last", "key")).alias("runs"))
 
     def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -277,7 +344,7 @@ def remove_repeated(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         if groups:
             yield solved(groups)
 
-    spans = (pieces.mapInPandas(search, "a long, b int, start int, end int").groupBy("a", "b")
+    spans = (pieces.mapInPandas(search, "a long, b int, start int, end int").union(in_common).groupBy("a", "b")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
