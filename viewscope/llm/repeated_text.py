@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from viewscope.llm.storage import stored
 
 GRAM = 32
-SHARD_BYTES = 1 << 21  # positions fit in 21 bits, so two ranks and a position fit in one integer
+SHARD_BYTES = 1 << 20  # at most 2^21: positions fit in 21 bits, so two ranks and a position fit in one integer
 BITS = 21
 COMMON = 4096  # an anchor with more places than this is dealt out over many tasks
 STEP = 24  # starts in one range of such an anchor's strings; shorter than any string
@@ -304,14 +304,22 @@ def remove_repeated(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     by_row = runs.join(repeated.where(F.col("n") <= COMMON).select("key"), "key").groupBy("a", "b").agg(F.collect_set(F.struct("first", "last", "key")).alias("runs"))
 
     def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def table(pieces: dict) -> pd.DataFrame:
+            return pd.DataFrame({"key": [k for k, _ in pieces], "piece": [p for _, p in pieces], "places": list(pieces.values())})
+
         for batch in batches:
             pieces: dict = {}
+            size = 0
             for a, b, data, found in zip(batch["a"], batch["b"], batch["data"], batch["runs"]):
                 for run in found:
                     piece = data[run["first"]:run["last"] + length]
                     pieces.setdefault((run["key"], piece), []).append({"a": a, "b": b, "at": run["first"]})
+                    size += len(piece)
+                if size > 8 * SHARD_BYTES:
+                    yield table(pieces)
+                    pieces, size = {}, 0
             if pieces:
-                yield pd.DataFrame({"key": [k for k, _ in pieces], "piece": [p for _, p in pieces], "places": list(pieces.values())})
+                yield table(pieces)
 
     place = "array<struct<a: long, b: int, at: int>>"
     # The same columns as in the last join, so that Spark shuffles the texts once for both.
@@ -348,7 +356,7 @@ def remove_repeated(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[i:i + 1000] for whole in batches for i in range(0, len(whole), 1000)):
             removed = [_merged([(s["start"], s["end"]) for s in x]) if x is not None else [] for x in batch["spans"]]
             kept = [b"".join(data[a:b] for a, b in zip([0, *(e for _, e in x)], [*(s for s, _ in x), len(data)]))
                     for data, x in zip(batch["data"], removed)]
