@@ -232,7 +232,7 @@ def _spans_of_common(rows: DataFrame, runs: DataFrame, common: DataFrame, length
     Spark combines before it shuffles.  Only one of each kind of range whose
     core has several kinds is looked at string by string.
     """
-    holders = stored(runs.join(common, "key").groupBy("a", "b").agg(F.collect_set("key").alias("keys")), "common-anchors")
+    holders = stored(runs.join(common, "key", "left_semi").groupBy("a", "b").agg(F.collect_set("key").alias("keys")), "common-anchors")
 
     def cut_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -245,7 +245,7 @@ def _spans_of_common(rows: DataFrame, runs: DataFrame, common: DataFrame, length
     kinds = stored(ranges.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("a", "b", "first", "last")).alias("one")),
                    "kinds-of-range")
     several = kinds.groupBy("core").agg(F.count("*").alias("n_kinds")).where("n_kinds > 1").select("core")
-    single = kinds.join(several, "core").groupBy("one.a", "one.b").agg(F.collect_set(F.struct("one.first", "one.last")).alias("ranges"))
+    single = kinds.join(several, "core", "left_semi").groupBy("one.a", "one.b").agg(F.collect_set(F.struct("one.first", "one.last")).alias("ranges"))
 
     def cut_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -257,8 +257,8 @@ def _spans_of_common(rows: DataFrame, runs: DataFrame, common: DataFrame, length
     strings = stored(rows.select("a", "b", "data").join(single, ["a", "b"]).mapInPandas(
         cut_strings, "a long, b int, first int, core long, whole long"), "strings")
     twice = strings.groupBy("core", "whole").agg(F.count("*").alias("n"))
-    covered = [ranges.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]),
-               strings.withColumn("last", F.col("first")).join(twice.where("n > 1"), ["core", "whole"])]
+    covered = [ranges.join(kinds.where("n > 1"), ["core", "whole"], "left_semi"),
+               strings.withColumn("last", F.col("first")).join(twice.where("n > 1"), ["core", "whole"], "left_semi")]
     start_end = [F.col("first").alias("start"), (F.col("last") + length).alias("end")]
     return covered[0].select("a", "b", *start_end).union(covered[1].select("a", "b", *start_end))
 
