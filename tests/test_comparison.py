@@ -65,6 +65,15 @@ def test_change_feed(spark, three_polls):
                    (30, "3", "changed", 0, 1)]
 
 
+def test_change_feed_shuffles_whole_rows_once(spark, three_polls):
+    def shuffles(node):
+        found = [node] if node.nodeName() == "Exchange" else []
+        return found + [x for i in range(node.children().size()) for x in shuffles(node.children().apply(i))]
+
+    plan = comparison.change_feed(spark, three_polls)._jdf.queryExecution().executedPlan().initialPlan()
+    assert sum("title#" in x.output().toString() for x in shuffles(plan)) == 1
+
+
 @pytest.mark.parametrize("scale", ["sf_small", "odd_dir"])
 def test_applying_the_feed_gives_every_version(spark, request, scale):
     data_dir = request.getfixturevalue(scale)

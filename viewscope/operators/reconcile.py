@@ -14,21 +14,22 @@ LANDINGS = ["csv", "flat", "pages"]
 def changed_rows(rows: DataFrame, versions: DataFrame, version: str, key: str) -> DataFrame:
     """What each version of a table changed against the one before, with repeated rows counted.
 
-    ``rows`` holds the rows of all versions; ``versions`` has every version
-    once, with the one that follows as ``next_ts``.  One row per version and
-    distinct row whose number of copies changed, with ``copies_before``,
-    ``copies_after`` and ``change``: 'added' or 'removed' if the other version has
-    no row of that ``key``, else 'changed'.  Adding up the differences from the
-    first version on gives any later one.
+    ``rows`` holds the rows of all versions, those of one ``key`` in one task
+    if they are not to be shuffled again; ``versions`` has every version once,
+    with the one that follows as ``next_ts``, and is sent to every task.  One
+    row per version and distinct row whose number of copies changed, with
+    ``copies_before``, ``copies_after`` and ``change``: 'added' or 'removed' if the
+    other version has no row of that ``key``, else 'changed'.  Adding up the
+    differences from the first version on gives any later one.
     """
     columns = [c for c in rows.columns if c != version]
-    counts = rows.groupBy(version, *columns).agg(F.count(F.lit(1)).alias("n"))
-    after = counts.select(version, *columns, F.lit(0).cast("long").alias("copies_before"), F.col("n").alias("copies_after"))
-    before = (counts.join(versions.where("next_ts IS NOT NULL"), version)
-              .select(F.col("next_ts").alias(version), *columns, F.col("n").alias("copies_before"), F.lit(0).cast("long").alias("copies_after")))
-    # One shuffle serves the counts per row and those per key.
-    both = (after.unionByName(before).repartition(version, key).groupBy(version, *columns)
-                 .agg(F.sum("copies_before").alias("copies_before"), F.sum("copies_after").alias("copies_after")))
+    # Each row counts in its own version and, as one from before, in the next.
+    counted = F.filter(F.array(F.struct(F.col(version).alias("_at"), F.lit(0).alias("_before"), F.lit(1).alias("_after")),
+                               F.struct(F.col("next_ts").alias("_at"), F.lit(1).alias("_before"), F.lit(0).alias("_after"))),
+                       lambda x: (x["_after"] == 1) | x["_at"].isNotNull())
+    both = (rows.join(F.broadcast(versions), version, "left").select(*columns, F.inline(counted))
+                .withColumnRenamed("_at", version).groupBy(version, *columns)
+                .agg(F.sum("_before").alias("copies_before"), F.sum("_after").alias("copies_after")))
     of_key = Window.partitionBy(version, key)
     change = (F.when(F.sum("copies_before").over(of_key) == 0, "added")
                .when(F.sum("copies_after").over(of_key) == 0, "removed").otherwise("changed"))
