@@ -41,6 +41,26 @@ def test_spans_that_cover_a_moment(spark):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_spans_of_the_same_key(spark):
+    moments = spark.createDataFrame([("a", T0), ("b", T0), (None, T0), ("a", after(hours=3))], "who string, at timestamp")
+    spans = spark.createDataFrame([("a", T0, after(hours=2)), ("c", T0, after(hours=2)), (None, after(hours=-1), T0)],
+                                  "who string, first timestamp, last timestamp")
+    joined = matching.covering(moments, spans, "at", "first", "last", by="who")
+    assert {(r["who"], r["at"]) for r in joined.collect()} == {("a", T0), (None, T0)} and joined.count() == 2
+
+
+def test_live_keys_are_counted_without_listing_them(spark):
+    spans = [("a", 0, 70), ("a", 30, 70), ("a", 60, 130), ("b", 60, 60), ("c", 200, 300), (None, 59, 61)]
+    frame = spark.createDataFrame([(k, after(minutes=i), after(minutes=j)) for k, i, j in spans], "who string, first timestamp, last timestamp")
+    stretches = matching.open_keys(frame, "who", "first", "last")
+    moments = spark.createDataFrame([(after(minutes=m),) for m in range(-1, 310)], "at timestamp")
+    found = matching.covering(moments, stretches, "at", "since", "until", spread="since").collect()
+    live = {r["at"]: r["live"] for r in found}
+    assert len(live) == len(found)
+    for m in range(-1, 310):
+        assert live.get(after(minutes=m), 0) == len({k for k, i, j in spans if i <= m <= j}), m
+
+
 def test_values_within_a_share(spark):
     values = [0, 0, 1, 95, 100, 105, 106, 111, 111]
     rows = spark.createDataFrame([("p", v) for v in values], "p string, v long")
