@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tests.landing import games_frame, snapshot_row, snapshots_frame, write_landing
-from viewscope.operators import matching
+from viewscope.operators import matching, tasks
 from viewscope.operators.pages import bound_pages
 from viewscope.plans import comparison, history
 from viewscope.sources import landing
@@ -61,6 +61,14 @@ def test_live_keys_are_counted_without_listing_them(spark):
         assert live.get(after(minutes=m), 0) == len({k for k, i, j in spans if i <= m <= j}), m
 
 
+def test_more_rows_make_more_tasks_not_larger_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    rows = [snapshot_row(id=str(i % 50), snapshot_ts=after(minutes=15 * (i // 50))) for i in range(200)]
+    write_landing(scratch, stream_snapshots=snapshots_frame(spark, rows))
+    found = history.broadcast_sessions(spark, scratch)
+    assert {r["polls"] for r in found.collect()} == {4} and found.rdd.getNumPartitions() == 21
+
+
 def test_values_within_a_share(spark):
     values = [0, 0, 1, 95, 100, 105, 106, 111, 111]
     rows = spark.createDataFrame([("p", v) for v in values], "p string, v long")

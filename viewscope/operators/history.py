@@ -2,8 +2,7 @@
 
 The landing re-delivers files and shifts pages, so one broadcast can
 appear several times in one poll.  Most views first reduce to one row
-per (snapshot_ts, id); that reduction is a map-side-combined aggregate,
-so a hot key never reaches a reducer as more than one row per task.
+per (snapshot_ts, id), in tasks that each hold whole broadcasts.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewscope import functions as vf
+from viewscope.operators.tasks import spread
 from viewscope.sources.days import read_days, update_days
 
 POLL_KEY = ["snapshot_ts", "id"]
@@ -23,12 +23,13 @@ def dedupe_polls(rows: DataFrame, with_game: bool = False) -> DataFrame:
     """One row per (snapshot_ts, id): the largest non-null audience and the copy count.
 
     With ``with_game``, also the smallest non-null clean game key among
-    the copies.
+    the copies.  A broadcast's polls lie in one task, which suits what
+    follows per broadcast, and tasks stay small however many rows there are.
     """
     measures = [F.max("viewer_count").alias("viewer_count"), F.count(F.lit(1)).alias("copies")]
     if with_game:
         measures.append(F.min(vf.normalize_key("game_id")).alias("game_id"))
-    return rows.groupBy(*POLL_KEY).agg(*measures)
+    return spread(rows, "id").groupBy(*POLL_KEY).agg(*measures)
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -64,11 +65,14 @@ def latest_state(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_lifetimes(polls: DataFrame) -> DataFrame:
-    """Per broadcast: first and last poll, polls seen, peak and mean audience."""
+    """Per broadcast: first and last poll, polls seen, peak and mean audience.
+
+    ``polls`` has one row per (snapshot_ts, id).
+    """
     return polls.groupBy("id").agg(
         F.min("snapshot_ts").alias("first_seen"),
         F.max("snapshot_ts").alias("last_seen"),
-        F.count_distinct("snapshot_ts").alias("polls"),
+        F.count("snapshot_ts").alias("polls"),
         F.max("viewer_count").alias("peak_viewers"),
         F.avg("viewer_count").alias("avg_viewers"),
     )
