@@ -30,6 +30,11 @@ def test_unseen_words_back_off_to_the_longest_known_grams():
     assert model.word_scores("qa") == (-5.0, -4.0)
 
 
+def test_a_fitted_model_stays_compact_until_it_is_used(spark):
+    model = language_id.fit(documents(spark, ["abc abd", "xyz"], langs=["aa", "bb"]))
+    assert "pieces" not in model.__dict__ and model.predict("abc")[0] == "aa" and "abd" in model.pieces[0]
+
+
 def labelled(spark, texts, toxic):
     return spark.createDataFrame(list(zip(range(len(texts)), texts, toxic)), "doc_id long, text string, toxic int")
 
