@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from tests.llm.rows import documents, prose
 from viewscope.llm import decontaminate as d
 
@@ -64,3 +66,15 @@ def test_text_longer_than_a_stretch(spark):
     texts = [f"{prose(2, before)} {item} {prose(3, 9000)}" for before in (d.WORDS_AT_ONCE - 15, d.WORDS_AT_ONCE, 2 * d.WORDS_AT_ONCE - 29)]
     starts = [r["start_word"] for r in d.find_leaks(documents(spark, texts), benchmark).orderBy("doc_id").collect()]
     assert starts == [d.WORDS_AT_ONCE - 15, d.WORDS_AT_ONCE, 2 * d.WORDS_AT_ONCE - 29]
+
+
+def test_words_of_many_passages_reach_none_of_them():
+    words = [[b"%d-%d" % (p, i) for i in range(40)] for p in range(64)]
+    column = {w: i for i, w in enumerate(w for x in words for w in x)}
+    places = np.repeat(np.eye(64, dtype=np.float32), 40, axis=0)
+    (group,) = d.PassageSpace(list(range(64)), words, column, places, 0.5).classes
+    mixed = np.array([column[x[i]] for i in range(40) for x in words])
+    first = np.arange(0, len(mixed) - group.window, group.step)
+    assert not len(group.within_reach(mixed, first, first + group.window, 0.25))
+    whole = np.r_[mixed[:100], np.arange(40), mixed[100:200]]
+    assert len(group.within_reach(whole, np.array([0, 95]), np.array([49, 144]), 0.25)) == 1
