@@ -76,10 +76,18 @@ def test_common_anchors_equal_brute_force(spark, monkeypatch):
 def test_ranges_of_a_common_anchor_hold_each_start_once():
     data = (prose(30, 90) + "ab" * 100).encode()
     keys = set(r.anchors(data, 64)[2].tolist())
-    starts = [i for first, last, _, _ in r._ranges(data, 64, keys) for i in range(first, last + 1)]
+    runs = [(first, last, place) for first, last, key, place in zip(*r.anchors(data, 64)) if key in keys]
+    starts = [i for run in runs for first, last, _, _ in r._ranges(data, 64, *run) for i in range(first, last + 1)]
     assert sorted(starts) == list(range(len(data) - 63))
 
 
+def test_copies_around_a_common_anchor_take_one_row_a_text():
+    data = b"-" * 500 + prose(31, 20).encode()
+    keys = set(r.anchors(b"-" * 64, 64)[2].tolist())
+    (found,) = [x for x in r._common_runs(data, 64, keys) if x[3] > 1]
+    assert found[3] == 437 and found[4] == [{"start": 0, "end": 500}]
+
+
 def test_marks_between_pieces_never_count_as_text():
     string = "a" + prose(999, 40)[:99]
     pieces = [string, *(prose(i, 20) for i in range(1, ord("a") + 1)), string[1:]]
