@@ -1,5 +1,6 @@
 """Repeated byte strings are removed exactly as a brute-force search says."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,24 @@ def test_marks_between_pieces_never_count_as_text():
     assert not r.Shard([p.encode() for p in pieces], 100).repeated.any()
 
 
+def test_shards_need_little_memory_beside_their_text():
+    words = prose(40, 6000)
+    pieces = [words[i:i + 700].encode() for i in range(0, len(words) - 700, 50)][:700]
+    size = sum(map(len, pieces))
+    tracemalloc.start()
+    try:
+        first = r.Shard(pieces[::2], 400)
+        assert tracemalloc.get_traced_memory()[1] < 60 * size / 2
+        second = r.Shard(pieces[1::2], 400)
+        held, _ = tracemalloc.get_traced_memory()
+        tracemalloc.reset_peak()
+        second.mark_common(first)
+        assert tracemalloc.get_traced_memory()[1] - held < 35 * size / 2
+    finally:
+        tracemalloc.stop()
+    assert first.repeated.any() and second.repeated.any()
+
+
 def test_repeated_rows_and_empty_tables(spark):
     copies = documents(spark, [prose(1, 50)] * 2, ids=[None, None])
     assert [bytes(x["kept"]) for x in r.remove_repeated(copies, length=64).collect()] == [b"", b""]
