@@ -4,6 +4,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import documents, prose
@@ -25,6 +26,29 @@ def test_words_give_the_ids_of_whole_texts(tokenizer_file):
         assert np.frombuffer(words.encode(text), words.dtype).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_each_distinct_word_is_encoded_once(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    words = packing.word_tokenizer(definition)
+    assert packing.word_tokenizer(definition) is words
+    encoded = []
+    words.cores = packing.Memo(lambda core: encoded.append(core) or words._encode_core(core))
+    texts = ["Red, red fish", "fish\tred", "", "RED fish, blue"]
+    for _ in range(2):
+        ids = words.encode_all(pa.array(texts))
+        assert [np.frombuffer(x, words.dtype).tolist() for x in ids] == [
+            words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(filter(None, encoded)) == [",", "blue", "fish", "red"]
+
+
+def test_every_character_gives_the_ids_of_whole_texts(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    for char in map(chr, [*range(0x380), *range(0x2000, 0x2070)]):
+        text = f"Ab{char}c {char}'S {char}{char} 7{char}"
+        assert np.frombuffer(words.encode(text), words.dtype).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip(spark, tokenizer_file):
     from tokenizers import Tokenizer
 
