@@ -102,6 +102,23 @@ def test_change_feed_shuffles_whole_rows_once(spark, three_polls):
     assert sum("title#" in x.output().toString() for x in shuffles(plan)) == 1
 
 
+def test_rows_of_polls_with_names_are_not_shuffled_by_game(spark, three_polls, monkeypatch):
+    def shuffles(node):
+        below = [node.plan()] if "QueryStage" in node.nodeName() else [node.children().apply(i) for i in range(node.children().size())]
+        return [node] * (node.nodeName() == "Exchange") + [x for n in below for x in shuffles(n)]
+
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with a games dimension too large to send to every task
+    try:
+        feed = comparison.change_feed(spark, three_polls)
+        assert len(feed.collect()) == 9
+        final = feed._jdf.queryExecution().executedPlan().executedPlan()
+    finally:
+        spark.conf.set(threshold, before)
+    assert sum("title#" in x.output().toString() for x in shuffles(final)) == 1
+
+
 @pytest.mark.parametrize("scale", ["sf_small", "odd_dir"])
 def test_applying_the_feed_gives_every_version(spark, request, scale):
     data_dir = request.getfixturevalue(scale)

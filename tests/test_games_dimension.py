@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from tests.landing import games_frame, snapshot_row, snapshots_frame, write_landing
@@ -80,3 +82,16 @@ def test_backfill_rerun_on_its_output_changes_nothing(spark, scratch, name_case)
     first = dimension.backfill_game_dim(spark, folder, target=f"{scratch}/dim1")
     again = dimension.backfill_dimension(rows, first, catalog)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in first.collect())
+
+
+def test_names_are_decided_unit_by_unit(spark):
+    # Poll 1 has a name of its own, poll 2 has none, and two rows have no poll.
+    rows = [(1, "10", "Own"), (1, "10", None), (1, "10", None), (2, "10", ""), (2, "10", ""), (2, "77", None), (2, None, None),
+            (None, "10", "Own"), (None, "77", "Own")]
+    facts = spark.createDataFrame(rows, "poll int, game_id string, game_name string")
+    names = spark.createDataFrame([("10", "Alpha")], "game_id string, game_name string")
+    named = g.assign_game_names_per_unit(facts, names, "poll")
+    assert named.columns == facts.columns
+    assert Counter(map(tuple, named.collect())) == Counter([
+        (1, "10", "Own"), (1, "10", "Unknown"), (1, "10", "Unknown"), (2, "10", "Alpha"), (2, "10", "Alpha"), (2, "77", "Unknown"),
+        (2, None, "Unknown"), (None, "10", "Alpha"), (None, "77", "Unknown")])
