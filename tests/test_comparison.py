@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from tests.landing import games_frame, snapshot_row, snapshots_frame, write_landing
+from viewscope.operators import history as hist
 from viewscope.operators import matching, tasks
 from viewscope.operators.pages import bound_pages
 from viewscope.plans import comparison, history
@@ -157,3 +158,24 @@ def test_day_totals_grow_as_rows_land(spark, scratch):
     found = history.daily_totals_as_known(spark, scratch).orderBy("day", "known_on").collect()
     assert [(r["day"].day, r["known_on"].day, r["broadcasts"], r["total_viewers"], r["share"]) for r in found] == [
         (1, 1, 2, 10, 0.25), (1, 2, 2, 10, 0.25), (1, 3, 3, 40, 1.0), (2, 2, 1, 0, None)]
+
+
+def test_churn_with_gaps_copies_and_polls_without_broadcasts(spark, scratch):
+    at = lambda i: None if i is None else after(minutes=15 * i)
+    seen = [(0, "a"), (0, "a"), (0, "b"), (1, "a"), (1, "c"), (1, None), (2, None), (2, None), (3, "a"), (3, "b"), (3, "b"), (None, "a"),
+            (100, "a"), (100, "b")]
+    rows = spark.createDataFrame([(at(i), id_) for i, id_ in seen], "snapshot_ts timestamp, id string")
+    churn = hist.snapshot_churn(rows)
+    assert sorted(map(tuple, churn.collect())) == [
+        (at(1), at(0), 2, 1, 1, 1), (at(2), at(1), 0, 0, 2, 0), (at(3), at(2), 2, 2, 0, 0), (at(100), at(3), 2, 0, 0, 2)]
+    assert hist.snapshot_churn(rows.limit(0)).count() == 0
+
+
+def test_churn_shuffles_broadcasts_once(spark):
+    def shuffles(node):
+        found = [node] if node.nodeName() == "Exchange" else []
+        return found + [x for i in range(node.children().size()) for x in shuffles(node.children().apply(i))]
+
+    rows = spark.createDataFrame([(T0, "a")], "snapshot_ts timestamp, id string")
+    plan = hist.snapshot_churn(rows)._jdf.queryExecution().executedPlan().initialPlan()
+    assert sum("id#" in x.output().toString() for x in shuffles(plan)) == 1

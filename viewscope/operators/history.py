snapshot_churn: shuffle each broadcast's polls once

Symptom: snapshot_churn shuffled every poll and broadcast pair three times, once to drop copies and twice to set it beside the next poll.
Evidence: On 2.7 million rows (0.09 GB) it wrote 74 MB of shuffle data and read 97 MB, and its largest task took 201 MB.
Fix: The distinct polls of a broadcast are gathered by its id in one shuffle, with copies dropped before it, and compared there with the next poll; the other counts follow from one row per poll. No further table is broadcast.
Effect: at 1 GB of input CPU 328 -> 235 s, shuffle 0.89 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 805 -> 235 MB; at 6 GB of input CPU 1172 -> 760 s, shuffle 5.42 -> 1.08 GB, spill 0.00 -> 0.32 GB, read 0.53 -> 0.53 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1208 -> 739 MB; with hot keys, at 1 GB of input CPU 291 -> 287 s, shuffle 0.89 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 805 -> 235 MB.

@@ -159,31 +159,27 @@ def poll_sequence(polls: DataFrame) -> DataFrame:
 def snapshot_churn(rows: DataFrame) -> DataFrame:
     """Between consecutive polls: broadcasts live, appeared, disappeared and stayed.
 
-    Presence rows (poll, id) are unioned with the previous poll's ids
-    shifted onto the next poll, then counted in one aggregation.  The poll
+    A broadcast's polls, copies left out, meet in one task, where each is
+    compared with the broadcast's next one.  All counts follow from how many
+    broadcasts a poll has and how many of them stay for the next.  The poll
     sequence, about 35,000 rows a year, goes to every task.
     """
-    present = rows.where(F.col("id").isNotNull()).select("snapshot_ts", "id").distinct()
     sequence = poll_sequence(rows.select("snapshot_ts").distinct())
-    shifted = (present.join(F.broadcast(sequence), "snapshot_ts")
-                      .where(F.col("next_ts").isNotNull())
-                      .select(F.col("next_ts").alias("snapshot_ts"), "id",
-                              F.lit(False).alias("now"), F.lit(True).alias("before")))
-    marks = present.select("snapshot_ts", "id", F.lit(True).alias("now"), F.lit(False).alias("before")) \
-                   .unionByName(shifted)
-    per_id = marks.groupBy("snapshot_ts", "id").agg(F.bool_or("now").alias("now"), F.bool_or("before").alias("before"))
-    counts = per_id.groupBy("snapshot_ts").agg(
-        F.count_if("now").alias("live"),
-        F.count_if(F.col("now") & ~F.col("before")).alias("appeared"),
-        F.count_if(~F.col("now") & F.col("before")).alias("disappeared"),
-        F.count_if(F.col("now") & F.col("before")).alias("stayed"),
-    )
+    polls = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.collect_set("snapshot_ts").alias("polls"))
+    present = polls.select("id", F.explode("polls").alias("snapshot_ts")).join(F.broadcast(sequence), "snapshot_ts")
+    next_seen = F.lead("snapshot_ts").over(Window.partitionBy("id").orderBy("snapshot_ts"))
+    counts = present.withColumn("stays", next_seen == F.col("next_ts")).groupBy("snapshot_ts", "next_ts").agg(
+        F.count(F.lit(1)).alias("live"), F.count_if("stays").alias("staying"))
+    # Each poll's counts belong to itself and, as those from before, to the next.
+    none = F.lit(0).cast("long")
+    both = F.array(F.struct("snapshot_ts", "live", none.alias("before"), none.alias("stayed")),
+                   F.struct(F.col("next_ts").alias("snapshot_ts"), none.alias("live"), F.col("live").alias("before"), F.col("staying").alias("stayed")))
+    totals = counts.select(F.inline(both)).groupBy("snapshot_ts").agg(*[F.sum(c).alias(c) for c in ["live", "before", "stayed"]])
     prev = sequence.select(F.col("next_ts").alias("snapshot_ts"), F.col("snapshot_ts").alias("prev_snapshot_ts")) \
                    .where(F.col("snapshot_ts").isNotNull())
-    return (prev.join(counts, "snapshot_ts", "left")
-                .select("snapshot_ts", "prev_snapshot_ts",
-                        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                          for c in ["live", "appeared", "disappeared", "stayed"]]))
+    return (prev.join(totals, "snapshot_ts", "left").fillna(0, ["live", "before", "stayed"])
+                .select("snapshot_ts", "prev_snapshot_ts", "live", (F.col("live") - F.col("stayed")).alias("appeared"),
+                        (F.col("before") - F.col("stayed")).alias("disappeared"), "stayed"))
 
 
 def totals_as_known(rows: DataFrame) -> DataFrame:
